@@ -48,8 +48,11 @@ def user_profiles_latest(feed: DataFrame) -> DataFrame:
 
 def user_first_seen(feed: DataFrame) -> DataFrame:
     """Each user's first UTC day in the feed, with the source of the earliest row."""
+    # Rows tied on (time, received_at) are broken by preferring a stored source,
+    # then the smallest, so reruns give the same answer.
+    order = F.struct("time", "received_at", F.col("source").isNull(), F.coalesce("source", F.lit("")))
     first = feed.groupBy("user_id").agg(
-        F.min_by(F.col("source"), F.struct("time", "received_at")).alias("first_source"),
+        F.min_by(F.col("source"), order).alias("first_source"),
         F.min("time").alias("_t"),
     )
     return first.select("user_id", F.to_date("_t").alias("start_date"), "first_source")

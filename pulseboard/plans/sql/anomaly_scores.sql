@@ -1,6 +1,6 @@
 -- The five 15-minute series scored with the band smoothed over rows t-3..t+3.
 WITH fb AS (SELECT time_bucket(INTERVAL '15 minutes', timezone('UTC', time)) AS t15, count(DISTINCT user_id) AS users,
-                   count_if(action = 'view') AS views, count_if(action = 'like') AS likes FROM feed_actions GROUP BY 1),
+                   count_if(action IS NOT DISTINCT FROM 'view') AS views, count_if(action IS NOT DISTINCT FROM 'like') AS likes FROM feed_actions GROUP BY 1),
      mb AS (SELECT time_bucket(INTERVAL '15 minutes', timezone('UTC', time)) AS t15, count(DISTINCT user_id) AS users,
                    count(reciever_id) AS messages_sent FROM message_actions GROUP BY 1),
      s0 AS (SELECT 'feed' AS service, 'users' AS metric, t15, CAST(users AS BIGINT) AS value FROM fb

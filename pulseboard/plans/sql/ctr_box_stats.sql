@@ -1,7 +1,7 @@
 -- Box-plot statistics of user CTR per experiment and group.
 WITH arms AS (SELECT experiment, start_date, end_date, control_group AS exp_group, 'control' AS role FROM experiments
               UNION ALL SELECT experiment, start_date, end_date, treatment_group, 'treatment' FROM experiments),
-     uc AS (SELECT experiment, a.exp_group, role, user_id, count_if(action = 'like') AS likes, count_if(action = 'view') AS views
+     uc AS (SELECT experiment, a.exp_group, role, user_id, count_if(action IS NOT DISTINCT FROM 'like') AS likes, count_if(action IS NOT DISTINCT FROM 'view') AS views
             FROM feed_actions f JOIN arms a ON f.exp_group = a.exp_group
              AND CAST(timezone('UTC', f.time) AS DATE) BETWEEN a.start_date AND a.end_date
             GROUP BY 1, 2, 3, 4),

@@ -6,7 +6,7 @@ WITH f AS (SELECT *, CAST(timezone('UTC', time) AS DATE) AS day FROM feed_action
                    age, os FROM feed_actions),
      mp AS (SELECT DISTINCT user_id, CASE WHEN gender IS NULL THEN NULL WHEN gender = 0 THEN 'male' ELSE 'female' END AS gender,
                    age, os FROM message_actions),
-     fc AS (SELECT user_id, f.day AS event_date, count_if(action = 'like') AS likes, count_if(action = 'view') AS views
+     fc AS (SELECT user_id, f.day AS event_date, count_if(action IS NOT DISTINCT FROM 'like') AS likes, count_if(action IS NOT DISTINCT FROM 'view') AS views
             FROM f JOIN d ON f.day = d.day GROUP BY 1, 2),
      fu AS (SELECT fc.*, fp.gender, fp.age, fp.os FROM fc JOIN fp USING (user_id)),
      r AS (SELECT m.* FROM m JOIN d ON m.day = d.day),

@@ -3,8 +3,8 @@ WITH f AS (SELECT CAST(timezone('UTC', time) AS DATE) AS day, user_id, post_id,
      a AS (SELECT max(day) + 1 AS as_of FROM f),
      d AS (
        SELECT day, CAST(count(DISTINCT post_id) AS BIGINT) AS posts,
-              CAST(count_if(action = 'view') AS BIGINT) AS views,
-              CAST(count_if(action = 'like') AS BIGINT) AS likes,
+              CAST(count_if(action IS NOT DISTINCT FROM 'view') AS BIGINT) AS views,
+              CAST(count_if(action IS NOT DISTINCT FROM 'like') AS BIGINT) AS likes,
               CAST(count(DISTINCT user_id) AS BIGINT) AS dau
        FROM f, a WHERE day BETWEEN as_of - 8 AND as_of - 1 GROUP BY day)
 SELECT day, posts, views, likes,
