@@ -20,8 +20,13 @@ from pulseboard.plans.kpis import as_date
 from pulseboard.plans.profiles import user_profiles_latest
 from pulseboard.sources.tables import on_days
 
-_VIEW = F.col("action") == "view"
-_LIKE = F.col("action") == "like"
+
+def _view() -> F.Column:
+    return F.col("action") == "view"
+
+
+def _like() -> F.Column:
+    return F.col("action") == "like"
 
 
 def feed_overview(feed: DataFrame, grain: str = "day") -> DataFrame:
@@ -29,8 +34,8 @@ def feed_overview(feed: DataFrame, grain: str = "day") -> DataFrame:
     return (
         feed.rollup(period_start("time", grain).alias("period_start"))
         .agg(
-            F.count_if(_VIEW).alias("views"),
-            F.count_if(_LIKE).alias("likes"),
+            F.count_if(_view()).alias("views"),
+            F.count_if(_like()).alias("likes"),
             F.count_distinct("user_id").alias("users"),
         )
         .select("period_start", "views", "likes", ratio("likes", "views").alias("ctr"), "users")
@@ -84,8 +89,8 @@ def weekday_activity(feed: DataFrame) -> DataFrame:
     daily = feed.groupBy(F.to_date("time").alias("day")).agg(
         F.count_distinct("user_id").alias("users"),
         F.count(F.lit(1)).alias("events"),
-        F.count_if(_VIEW).alias("views"),
-        F.count_if(_LIKE).alias("likes"),
+        F.count_if(_view()).alias("views"),
+        F.count_if(_like()).alias("likes"),
     )
     return daily.groupBy(F.weekday("day").cast("int").alias("weekday")).agg(
         F.count(F.lit(1)).alias("days"),
@@ -101,8 +106,8 @@ def traffic_sources(feed: DataFrame, grain: str = "day") -> DataFrame:
     per = feed.groupBy(period_start("time", grain).alias("period_start"), "source").agg(
         F.count_distinct("user_id").alias("users"),
         F.count(F.lit(1)).alias("events"),
-        F.count_if(_VIEW).alias("views"),
-        F.count_if(_LIKE).alias("likes"),
+        F.count_if(_view()).alias("views"),
+        F.count_if(_like()).alias("likes"),
     )
     total = F.sum("users").over(Window.partitionBy("period_start"))
     return per.select(
@@ -162,8 +167,8 @@ def intraday_comparison(feed: DataFrame, day) -> DataFrame:
         .groupBy(F.to_date("time").alias("day"), hour_minute(bucket_start("time")).alias("hm"))
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.count_if(_VIEW).alias("views"),
-            F.count_if(_LIKE).alias("likes"),
+            F.count_if(_view()).alias("views"),
+            F.count_if(_like()).alias("likes"),
             F.count_distinct("user_id").alias("users"),
             F.count_distinct("post_id").alias("posts"),
         )
@@ -212,8 +217,8 @@ def user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
     f = feed.select(
         "user_id",
         F.to_date("time").alias("day"),
-        _VIEW.cast("long").alias("views"),
-        _LIKE.cast("long").alias("likes"),
+        _view().cast("long").alias("views"),
+        _like().cast("long").alias("likes"),
         F.lit(0).cast("long").alias("messages"),
     )
     m = messages.select(

@@ -41,16 +41,19 @@ def _reason(checks: list[tuple[Column, str]]) -> Column:
     return out
 
 
-FEED_CHECKS = [
-    (F.col("time").isNull(), "null time"),
-    (F.col("user_id").isNull(), "null user_id"),
-    (F.col("action").isNull() | ~F.col("action").isin("view", "like"), "action not view or like"),
-]
+def feed_checks() -> list[tuple[Column, str]]:
+    return [
+        (F.col("time").isNull(), "null time"),
+        (F.col("user_id").isNull(), "null user_id"),
+        (F.col("action").isNull() | ~F.col("action").isin("view", "like"), "action not view or like"),
+    ]
 
-MESSAGE_CHECKS = [
-    (F.col("time").isNull(), "null time"),
-    (F.col("user_id").isNull(), "null user_id"),
-]
+
+def message_checks() -> list[tuple[Column, str]]:
+    return [
+        (F.col("time").isNull(), "null time"),
+        (F.col("user_id").isNull(), "null user_id"),
+    ]
 
 
 def split_rows(df: DataFrame, checks: list[tuple[Column, str]]) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +76,7 @@ def conform_feed_actions(
     spark: SparkSession, path: str, clean_path: str | None = None, quarantine_path: str | None = None
 ) -> DataFrame:
     """Load raw feed events; return the good rows (all columns plus ``event_date``)."""
-    good, bad = split_rows(read_declared(spark, path, FEED_SCHEMA), FEED_CHECKS)
+    good, bad = split_rows(read_declared(spark, path, FEED_SCHEMA), feed_checks())
     _store(good, bad, clean_path, quarantine_path)
     return good
 
@@ -82,6 +85,6 @@ def conform_message_actions(
     spark: SparkSession, path: str, clean_path: str | None = None, quarantine_path: str | None = None
 ) -> DataFrame:
     """Load raw message events; ``receiver_id`` replaces the stored spelling; return the good rows."""
-    good, bad = split_rows(read_declared(spark, path, MESSAGE_SCHEMA), MESSAGE_CHECKS)
+    good, bad = split_rows(read_declared(spark, path, MESSAGE_SCHEMA), message_checks())
     _store(good, bad, clean_path, quarantine_path)
     return good
