@@ -16,3 +16,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_for_expansion(df: DataFrame, factor: int, rows_per_task: int = 2_000_000) -> DataFrame:
+    """Spread ``df`` over enough partitions before each row is expanded ``factor`` times.
+
+    Adaptive execution sizes partitions by the bytes before an ``explode``, so a
+    small per-user table can end up in one partition and its replicate
+    expansion in one task.  Counting the rows and repartitioning to
+    ``rows * factor / rows_per_task`` partitions (at least the default
+    parallelism) keeps every task's share of the expanded rows bounded.
+    """
+    rows = df.count()
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(parallelism, -(-rows * factor // rows_per_task))
+    return df.repartition(parts)

@@ -31,7 +31,7 @@ from pulseboard.functions.columns import (
 from pulseboard.operators.distribution import box_stats, histogram
 from pulseboard.operators.hypothesis import welch_test, with_welch
 from pulseboard.operators.ranking import exact_quantiles, mann_whitney
-from pulseboard.operators.sizing import broadcast_if_small
+from pulseboard.operators.sizing import broadcast_if_small, spread_for_expansion
 from pulseboard.plans.dashboards import stack_dimensions
 from pulseboard.plans.kpis import as_date
 from pulseboard.sources.tables import on_days
@@ -162,10 +162,8 @@ def poisson_bootstrap(users: DataFrame, replicates: int = 2000, seed: int = 42)
     results do not depend on partitioning or retries.  Partial aggregation
     leaves at most groups x replicates rows per task to shuffle.
     """
-    reps = users.select(
-        "experiment", "exp_group", "role", "user_id", "likes", "views",
-        F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"),
-    )
+    base = spread_for_expansion(users.select("experiment", "exp_group", "role", "user_id", "likes", "views"), replicates)
+    reps = base.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
     w = poisson1_weight(md5_uniform(draw_text(seed, F.col("replicate"), F.col("exp_group"), F.col("user_id"))))
     weighted = reps.withColumn("w", w)
     return (
@@ -236,8 +234,15 @@ def aa_resample(
     expectation are ranked; any replicate left with fewer than ``k`` candidates
     is redrawn from all its users, so the result is exact.
     """
-    src = users.filter(F.col("ctr").isNotNull()).select("experiment", "exp_group", "role", "user_id", "ctr")
-    sizes = src.groupBy("experiment", "role").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per user; materialized once so the replicate expansion below starts
+    # from stored rows instead of re-deriving them from the events in every branch.
+    src = (
+        users.filter(F.col("ctr").isNotNull())
+        .select("experiment", "exp_group", "role", "user_id", "ctr")
+        .checkpoint(eager=True)
+    )
+    # One row per experiment arm, so a size-checked broadcast keeps the big side unshuffled.
+    sizes = broadcast_if_small(src.groupBy("experiment", "role").agg(F.count(F.lit(1)).alias("_n")), 2 * MAX_EXPERIMENTS)
     sized = src.join(sizes, ["experiment", "role"])
     rep = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
     v = F.col("ctr").cast("double")
@@ -251,22 +256,25 @@ def aa_resample(
     whole = moments(sized.filter(F.col("_n") <= k), ["experiment", "role"]).select("*", rep)
 
     # Large groups: rank only draws under a threshold, then check the count.
-    big = sized.filter(F.col("_n") > k)
+    big = spread_for_expansion(sized.filter(F.col("_n") > k), replicates)
     keep = F.least(F.lit(1.0), (F.lit(float(k)) + F.lit(sigmas * math.sqrt(k)) + F.lit(20.0)) / F.col("_n"))
     draws = big.select("*", rep).withColumn(
         "u", md5_uniform(draw_text(seed, F.col("replicate"), F.col("exp_group"), F.col("user_id")))
     )
     order = F.row_number().over(Window.partitionBy("experiment", "role", "replicate").orderBy("u", "user_id"))
     picked = draws.filter(F.col("u") < keep).withColumn("_rk", order).filter(F.col("_rk") <= k)
-    picked_m = moments(picked, ["experiment", "role", "replicate"])
+    # Per-replicate moments are tiny (groups x replicates rows); materializing
+    # them lets the exactness check run without recomputing the draws.
+    picked_m = moments(picked, ["experiment", "role", "replicate"]).checkpoint(eager=True)
     short = picked_m.filter(F.col("n") < k).select("experiment", "role", "replicate")
-    redraw = (
-        draws.join(short, ["experiment", "role", "replicate"], "left_semi")
-        .withColumn("_rk", order)
-        .filter(F.col("_rk") <= k)
-    )
-    redraw_m = moments(redraw, ["experiment", "role", "replicate"])
-    big_m = picked_m.join(short, ["experiment", "role", "replicate"], "left_anti").unionByName(redraw_m)
+    n_short = short.count()
+    if n_short == 0:
+        big_m = picked_m
+    else:
+        keys = F.broadcast(short) if n_short <= 100_000 else short
+        redraw = draws.join(keys, ["experiment", "role", "replicate"], "left_semi").withColumn("_rk", order)
+        redraw_m = moments(redraw.filter(F.col("_rk") <= k), ["experiment", "role", "replicate"])
+        big_m = picked_m.join(short, ["experiment", "role", "replicate"], "left_anti").unionByName(redraw_m)
 
     allm = whole.select("experiment", "role", "replicate", "n", "s1", "s2").unionByName(big_m)
     per_rep = allm.groupBy("experiment", "replicate").agg(
