@@ -421,6 +421,10 @@ def bootstrap_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.bootstrap_compare(experiments.poisson_bootstrap(_users(spark, data_dir)))
 
 
+def bootstrap_diff_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.bootstrap_diff_histogram(experiments.poisson_bootstrap(_users(spark, data_dir)))
+
+
 def bucket_ctr_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.bucket_ctr(_users(spark, data_dir)).select(
         "experiment", "exp_group", "bucket", "users", "likes", "views", "bucket_ctr"
@@ -437,6 +441,12 @@ def linearized_likes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.linearized_likes(t.feed, first, last)
 
 
+def linearized_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    first, last = experiment_dates(t.experiments, first_ab_experiment(t.experiments))
+    return experiments.linearized_histogram(experiments.linearized_likes(t.feed, first, last))
+
+
 def linearized_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     first, last = experiment_dates(t.experiments, first_ab_experiment(t.experiments))

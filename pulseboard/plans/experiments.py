@@ -328,6 +328,16 @@ def aa_calibration(tests: DataFrame, alpha: float = 0.05, bins: int = 20) -> Dat
     )
 
 
+def bootstrap_diff_histogram(boot: DataFrame, bins: int = 50) -> DataFrame:
+    """Histogram of treatment minus control bootstrap CTR per experiment, as the bootstrap chart draws it."""
+    paired = boot.groupBy("experiment", "replicate").agg(
+        F.max(F.when(F.col("role") == CONTROL, F.col("ctr"))).alias("_c"),
+        F.max(F.when(F.col("role") == TREATMENT, F.col("ctr"))).alias("_t"),
+    )
+    diffs = paired.select("experiment", F.lit("treatment_minus_control").alias("series"), (F.col("_t") - F.col("_c")).alias("diff"))
+    return histogram(diffs, ["experiment"], "series", "diff", bins).drop("series").withColumnRenamed("users", "replicates")
+
+
 # ---------------------------------------------------------------- linearization
 
 
@@ -389,6 +399,11 @@ def linearized_tests(spark: SparkSession, lin: DataFrame, pairs=((1, 2), (0, 3))
 # ---------------------------------------------------------------- drill-down and charts
 
 
+def linearized_histogram(lin: DataFrame, bins: int = 50) -> DataFrame:
+    """Histogram of linearized likes per experiment group over a shared range."""
+    return histogram(lin.withColumn("_all", F.lit("all")), ["_all"], "exp_group", "linearized", bins).drop("_all")
+
+
 def ctr_histogram(users: DataFrame, bins: int = 50) -> DataFrame:
     return histogram(users, ["experiment"], "exp_group", "ctr", bins)
 

@@ -366,3 +366,14 @@ def test_conform_splits_every_row_once(spark, data_root, folder, scratch):
     assert bad.filter(F.col("reason").isNull()).count() == 0
     msgs = conform.conform_message_actions(spark, f"{src}/message_actions.parquet")
     assert "receiver_id" in msgs.columns and msgs.count() <= spark.read.parquet(f"{src}/message_actions.parquet").count()
+
+
+def test_added_histograms_count_every_value(spark, sf):
+    hist = jobs.linearized_histogram_job(spark, sf)
+    lin = jobs.linearized_likes_job(spark, sf)
+    assert hist.agg(F.sum("users")).first()[0] == lin.count()
+    t = open_tables(spark, sf)
+    boot = experiments.poisson_bootstrap(experiments.user_ctr(t.feed, t.experiments), 50)
+    diff = experiments.bootstrap_diff_histogram(boot)
+    per = {r.experiment: r[1] for r in diff.groupBy("experiment").agg(F.sum("replicates")).collect()}
+    assert set(per.values()) == {50}
