@@ -95,7 +95,19 @@ def with_previous(scored: DataFrame, keys: Sequence[str] = ("service", "metric")
     )
 
 
+def with_last_flag(df: DataFrame, keys: Sequence[str] = ("service", "metric"), order: str = "t15") -> DataFrame:
+    """Add ``is_last`` (the series' last row) and ``last_alert`` (whether that row alerts).
+
+    A window per series, which holds one row per bucket, so no self-join
+    re-reads the scored frame.
+    """
+    w = Window.partitionBy(*keys)
+    is_last = F.col(order) == F.max(order).over(w)
+    return df.withColumn("is_last", is_last).withColumn(
+        "last_alert", F.coalesce(F.max(F.when(F.col("is_last"), F.col("is_alert"))).over(w), F.lit(False))
+    )
+
+
 def last_rows(df: DataFrame, keys: Sequence[str] = ("service", "metric"), order: str = "t15") -> DataFrame:
-    """The last row of each series, with an ``is_last`` flag kept on it."""
-    latest = df.groupBy(*keys).agg(F.max(order).alias("_last"))
-    return df.join(latest, list(keys)).filter(F.col(order) == F.col("_last")).drop("_last")
+    """The last row of each series."""
+    return with_last_flag(df, keys, order).filter("is_last").drop("is_last", "last_alert")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.operators.ranking import exact_quantiles
+from pulseboard.operators.ranking import cumulative_below, quantiles_from_ranked
 
 
 def histogram(
@@ -59,30 +59,34 @@ def histogram(
     )
 
 
-def box_stats(df: DataFrame, keys: Sequence[str], value: str, whisker: float = 1.5) -> DataFrame:
+def box_stats(df: DataFrame, keys: Sequence[str], value: str, whisker: float = 1.5, ranges: int = 64) -> DataFrame:
     """Quartiles, whiskers and outlier count per key.
 
     Whiskers are the smallest and largest values within ``whisker`` times the
     interquartile range of the quartiles; outliers are the values beyond them.
-    Columns: keys, ``users, mean, q1, median, q3, whisker_low, whisker_high, outliers``.
+    Everything is computed from counts per distinct value, so the input is
+    read once.  Columns: keys, ``users, mean, q1, median, q3, whisker_low,
+    whisker_high, outliers``.
     """
     keys = list(keys) or ["_all_rows"]
     src = df.filter(F.col(value).isNotNull())
     if "_all_rows" in keys:
         src = src.withColumn("_all_rows", F.lit(0))
-    quart = exact_quantiles(src, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    counts = src.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
+    ranked = cumulative_below(counts, keys, value, ["cnt"], ranges)
+    quart = quantiles_from_ranked(ranked, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - F.lit(whisker) * iqr
     hi_fence = F.col("q3") + F.lit(whisker) * iqr
     v = F.col(value).cast("double")
-    out = src.join(quart, keys).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("users"),
-        F.avg(v).alias("mean"),
+    out = ranked.join(quart, keys).groupBy(*keys).agg(
+        F.first("n").alias("users"),
+        F.first("mean").alias("mean"),
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
         F.first("q3").alias("q3"),
         F.min(F.when(v >= lo_fence, v)).alias("whisker_low"),
         F.max(F.when(v <= hi_fence, v)).alias("whisker_high"),
-        F.count_if((v < lo_fence) | (v > hi_fence)).alias("outliers"),
+        F.coalesce(F.sum(F.when((v < lo_fence) | (v > hi_fence), F.col("cnt"))), F.lit(0)).alias("outliers"),
     )
     return out.drop("_all_rows")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import bucket_start, signed_percent
-from pulseboard.operators.detector import SCORE_COLUMNS, last_rows, score_series, with_previous
+from pulseboard.operators.detector import SCORE_COLUMNS, last_rows, score_series, with_last_flag, with_previous
 from pulseboard.operators.sizing import broadcast_if_small
 from pulseboard.plans.buckets import all_series, fill_gaps
 from pulseboard.sources.sinks import append_outbox, replace_partitions
@@ -68,18 +68,8 @@ def latest_alerts(feed: DataFrame, messages: DataFrame, as_of, **kw) -> DataFram
 
 def alert_context(feed: DataFrame, messages: DataFrame, as_of, **kw) -> DataFrame:
     """Chart data for each alerting series: every scored bucket of the window and a last-point flag."""
-    scored = scored_window(feed, messages, as_of, **kw)
-    last = last_rows(scored, SERIES_KEYS)
-    alerting = last.filter("is_alert").select(*SERIES_KEYS, F.col("t15").alias("_last_t15"))
-    return scored.join(alerting, SERIES_KEYS).select(
-        *SERIES_KEYS,
-        "t15",
-        "value",
-        "low",
-        "up",
-        "is_alert",
-        (F.col("t15") == F.col("_last_t15")).alias("is_last"),
-    )
+    scored = with_last_flag(scored_window(feed, messages, as_of, **kw), SERIES_KEYS)
+    return scored.filter("last_alert").select(*SERIES_KEYS, "t15", "value", "low", "up", "is_alert", "is_last")
 
 
 def alert_message(service="service", title="title", t15="t15", value="value", change="change",

@@ -73,6 +73,8 @@ def fill_gaps(series: DataFrame, minutes: int = 15) -> DataFrame:
     Missing buckets get value 0, so a total outage shows up as a drop instead of
     a missing row.  The grid is generated per service from its time range only.
     """
+    # Bucket-level rows, reused three times below: store once instead of re-reading events.
+    series = series.checkpoint(eager=True)
     span = series.groupBy("service").agg(F.min("t15").alias("_first"), F.max("t15").alias("_last"))
     metrics = series.select("service", "metric").distinct()
     step = F.expr(f"INTERVAL {minutes} MINUTES")

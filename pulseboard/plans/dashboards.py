@@ -68,13 +68,25 @@ def filtered_feed_overview(feed: DataFrame, grain: str = "day", **filters) -> Da
 
 
 def active_users(feed: DataFrame) -> DataFrame:
-    """DAU, plus distinct users of the day's calendar week (Monday start) and month."""
-    pairs = feed.select("user_id", F.to_date("time").alias("day")).distinct()
-    dau = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("dau"))
-    wau = pairs.groupBy(period_start("day", "week").alias("week")).agg(F.count_distinct("user_id").alias("wau"))
-    mau = pairs.groupBy(period_start("day", "month").alias("month")).agg(
-        F.count_distinct("user_id").alias("mau")
+    """DAU, plus distinct users of the day's calendar week (Monday start) and month.
+
+    One grouping-sets aggregation over distinct (user, day) pairs computes all
+    three counts, so the events are read once.
+    """
+    pairs = feed.select(
+        "user_id",
+        F.to_date("time").alias("day"),
+        period_start("time", "week").alias("week"),
+        period_start("time", "month").alias("month"),
+    ).distinct()
+    counts = (
+        pairs.groupingSets([["day"], ["week"], ["month"]], "day", "week", "month")
+        .agg(F.count_distinct("user_id").alias("users"))
+        .checkpoint(eager=True)
     )
+    dau = counts.filter(F.col("day").isNotNull()).select("day", F.col("users").alias("dau"))
+    wau = counts.filter(F.col("week").isNotNull()).select("week", F.col("users").alias("wau"))
+    mau = counts.filter(F.col("month").isNotNull()).select("month", F.col("users").alias("mau"))
     return (
         dau.withColumn("week", period_start("day", "week"))
         .withColumn("month", period_start("day", "month"))
@@ -139,19 +151,25 @@ def stack_dimensions(df: DataFrame, dims: Sequence[str], keep: Sequence[str]) ->
 
 
 def demographics(feed: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
-    """Users by gender, age, country and OS from each user's latest profile, plus an 'all' row with mean age."""
+    """Users by gender, age, country and OS from each user's latest profile, plus an 'all' row with mean age.
+
+    The 'all' row is stacked with the dimensions, so one aggregation computes everything.
+    """
     latest = profiles if profiles is not None else user_profiles_latest(feed)
-    dims = stack_dimensions(latest, ["gender", "age", "country", "os"], [])
-    per_value = dims.groupBy("dimension", "dimension_value").agg(F.count(F.lit(1)).alias("users")).withColumn(
-        "mean_age", F.lit(None).cast("double")
-    )
-    overall = latest.groupBy().agg(
-        F.lit("all").alias("dimension"),
-        F.lit("all").alias("dimension_value"),
+    dims = ["gender", "age", "country", "os"]
+    stacked = latest.select(
+        F.col("age").cast("double").alias("_age"),
+        F.explode(
+            F.array(
+                *[F.struct(F.lit(d).alias("dimension"), _as_text(d).alias("dimension_value")) for d in dims],
+                F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("dimension_value")),
+            )
+        ).alias("_d"),
+    ).select("_d.dimension", "_d.dimension_value", "_age")
+    return stacked.groupBy("dimension", "dimension_value").agg(
         F.count(F.lit(1)).alias("users"),
-        F.avg(F.col("age").cast("double")).alias("mean_age"),
+        F.when(F.col("dimension") == "all", F.avg("_age")).alias("mean_age"),
     )
-    return per_value.unionByName(overall)
 
 
 def intraday_comparison(feed: DataFrame, day) -> DataFrame:
@@ -269,6 +287,5 @@ def typical_user_day(feed: DataFrame, messages: DataFrame) -> DataFrame:
             )
         ).alias("_m")
     ).select("_m.measure", "_m.v")
-    means = long.groupBy("measure").agg(F.count(F.lit(1)).alias("user_days"), F.avg("v").alias("mean"))
-    medians = exact_quantiles(long, ["measure"], "v", {"median": 0.5}).select("measure", "median")
-    return means.join(medians, "measure").select("measure", "user_days", "mean", "median")
+    stats = exact_quantiles(long, ["measure"], "v", {"median": 0.5})
+    return stats.select("measure", F.col("n").alias("user_days"), "mean", "median")

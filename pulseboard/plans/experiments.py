@@ -101,7 +101,7 @@ def user_ctr(
         arms,
         (rows["exp_group"] == arms["exp_group"]) & (day >= arms["start_date"]) & (day <= arms["end_date"]),
     )
-    return (
+    users = (
         joined.groupBy("experiment", arms["exp_group"].alias("exp_group"), "role", "user_id")
         .agg(
             F.count_if(F.col("action") == "like").alias("likes"),
@@ -109,6 +109,9 @@ def user_ctr(
         )
         .withColumn("ctr", ratio("likes", "views"))
     )
+    # Every test reads this per-user table, often several times; storing it once
+    # keeps the events to a single scan per job.
+    return users.checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------- tests on users
@@ -179,6 +182,7 @@ def poisson_bootstrap(users: DataFrame, replicates: int = 2000, seed: int = 42)
 def bootstrap_compare(boot: DataFrame) -> DataFrame:
     """Replicate means, the 95% interval of treatment minus control, share positive,
     and Welch's t-test on the replicate CTRs (its p-value shrinks as replicates grow)."""
+    boot = boot.checkpoint(eager=True)
     paired = boot.groupBy("experiment", "replicate").agg(
         F.max(F.when(F.col("role") == CONTROL, F.col("ctr"))).alias("_c"),
         F.max(F.when(F.col("role") == TREATMENT, F.col("ctr"))).alias("_t"),
@@ -350,7 +354,7 @@ def linearized_likes(
     users = rows.groupBy("exp_group", "user_id").agg(
         F.count_if(F.col("action") == "like").alias("likes"),
         F.count_if(F.col("action") == "view").alias("views"),
-    )
+    ).checkpoint(eager=True)
     base_rows = users if control is None else users.filter(F.col("exp_group") == control)
     baseline = base_rows.groupBy().agg(ratio(F.sum("likes"), F.sum("views")).alias("baseline_ctr"))
     joined = users.withColumn("_k", F.lit(0)).join(F.broadcast(baseline.withColumn("_k", F.lit(0))), "_k")

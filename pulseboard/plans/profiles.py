@@ -35,8 +35,10 @@ def latest_by_time(events: DataFrame, keys: Sequence[str], attrs: Sequence[str])
     ``max_by`` is a partial aggregate, so a user with a huge share of the rows is
     reduced on the map side before the shuffle.
     """
+    # Rows tied on (time, received_at) are broken by the attributes themselves
+    # (largest first, nulls lowest), so reruns give the same answer.
     picked = events.groupBy(*keys).agg(
-        F.max_by(F.struct(*attrs), F.struct("time", "received_at")).alias("_p")
+        F.max_by(F.struct(*attrs), F.struct("time", "received_at", *attrs)).alias("_p")
     )
     return picked.select(*keys, *[F.col(f"_p.{a}").alias(a) for a in attrs])
 

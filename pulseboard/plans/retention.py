@@ -70,8 +70,10 @@ def retention_gap(rates: DataFrame, a: str = "organic", b: str = "ads") -> DataF
     gaps = cells.filter(F.col("_a").isNotNull() & F.col("_b").isNotNull()).withColumn(
         "gap", (F.col("_a") - F.col("_b")) * 100.0
     )
-    per_cohort = gaps.groupBy("start_date").agg(
-        F.avg("gap").alias("mean_gap"), F.count(F.lit(1)).alias("cells")
+    per_cohort = (
+        gaps.groupBy("start_date")
+        .agg(F.avg("gap").alias("mean_gap"), F.count(F.lit(1)).alias("cells"))
+        .checkpoint(eager=True)
     )
     overall = per_cohort.groupBy().agg(
         F.lit(None).cast("date").alias("start_date"),
@@ -105,6 +107,7 @@ def campaign_quality(feed: DataFrame, campaign_day, last_day, source: str = "ads
         .withColumn("day_of_using", (F.datediff("date", "start_date") + 1).cast("int"))
         .filter(F.col("day_of_using").between(1, horizon))
         .select("user_id", "cohort", "start_date", "day_of_using")
+        .checkpoint(eager=True)
     )
     per_user = active.groupBy("user_id", "cohort", "start_date").agg(
         F.max((F.col("day_of_using") == 1).cast("int")).alias("day1"),

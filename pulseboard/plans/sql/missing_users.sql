@@ -6,7 +6,7 @@ WITH f AS (SELECT *, CAST(timezone('UTC', time) AS DATE) AS day FROM feed_action
      bad AS (SELECT day AS d FROM sc WHERE n = 7 ORDER BY (base - dau) / base DESC, day LIMIT 1),
      b AS (SELECT f.* FROM f, bad WHERE f.day BETWEEN bad.d - 7 AND bad.d - 1),
      t AS (SELECT DISTINCT user_id FROM f, bad WHERE f.day = bad.d),
-     l AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY time DESC, received_at DESC) AS rn,
+     l AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY time DESC, received_at DESC, country DESC NULLS LAST, city DESC NULLS LAST, os DESC NULLS LAST, source DESC NULLS LAST, gender DESC NULLS LAST, age DESC NULLS LAST) AS rn,
                   count(DISTINCT day) OVER (PARTITION BY user_id) AS baseline_days_active FROM b)
 SELECT user_id, CAST(baseline_days_active AS BIGINT) AS baseline_days_active, country, city, os, source, gender, age
 FROM l WHERE rn = 1 AND user_id NOT IN (SELECT user_id FROM t)
