@@ -29,17 +29,19 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value)[:10])
 
 
-def daily_kpis(feed: DataFrame, as_of, days: int = 8, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def daily_kpis(feed: DataFrame, as_of, days: int = 8, approx: bool = False, lg_k: int = 14) -> DataFrame:
     """Per day of ``as_of - days .. as_of - 1``: posts, views, likes, CTR (4 decimals) and DAU.
 
-    ``approx=True`` estimates the two distinct counts with HyperLogLog++ at
-    relative standard deviation ``rsd`` instead of counting exactly.
+    ``approx=True`` estimates the two distinct counts with DataSketches
+    HyperLogLog sketches of ``2^lg_k`` buckets (relative standard error about
+    ``1.04 / sqrt(2^lg_k)``, 0.8% by default) instead of counting exactly; the
+    sketches merge map-side, so no per-user rows are shuffled.
     """
     a = as_date(as_of)
     rows = feed.filter(on_days(F.col("time"), a - dt.timedelta(days=days), a - dt.timedelta(days=1)))
     if approx:
-        posts = F.approx_count_distinct("post_id", rsd)
-        dau = F.approx_count_distinct("user_id", rsd)
+        posts = F.hll_sketch_estimate(F.hll_sketch_agg("post_id", lg_k))
+        dau = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k))
     else:
         posts = F.count_distinct("post_id")
         dau = F.count_distinct("user_id")

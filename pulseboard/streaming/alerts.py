@@ -38,6 +38,7 @@ def start_alert_stream(
     checkpoint: str,
     lateness: str = "15 minutes",
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the live alert stream of one service; tables are stored under ``root``."""
     history = f"{root}/history"
@@ -47,26 +48,34 @@ def start_alert_stream(
     info_df = spark.createDataFrame(info, "service string, metric string, title string, dashboard_url string")
 
     def on_batch(closed: DataFrame, batch_id: int) -> None:
-        new_keys = closed.select(*SERIES_KEYS, "t15").cache()
-        if new_keys.isEmpty():
-            new_keys.unpersist()
+        new_keys = closed.select(*SERIES_KEYS, "t15")
+        first_new = new_keys.agg(F.min("t15").alias("t")).first()["t"]
+        if first_new is None:
             return
         past = spark.read.option("basePath", history).parquet(f"{history}/service={service}/batch_id=*")
         series = past.select(F.lit(service).alias("service"), "metric", "t15", "value")
         scored = with_previous(score_series(series, SERIES_KEYS, mode="live"), SERIES_KEYS)
-        fresh = scored.filter("is_alert").join(new_keys, [*SERIES_KEYS, "t15"], "left_semi")
-        fresh = fresh.select(*ALERT_COLUMNS).checkpoint(eager=True)
-        fresh.drop("service").write.mode("overwrite").parquet(batch_folder(alerts_path, service, batch_id))
-        messages = fresh.join(F.broadcast(info_df), SERIES_KEYS, "left").select(
-            F.lit("alert").alias("kind"),
-            *SERIES_KEYS,
-            F.col("t15").alias("period"),
-            alert_message().alias("message"),
+        # Only buckets closed in this micro-batch can raise new alerts.
+        fresh = (
+            scored.filter(F.col("is_alert") & (F.col("t15") >= F.lit(first_new)))
+            .join(new_keys, [*SERIES_KEYS, "t15"], "left_semi")
+            .select(*ALERT_COLUMNS)
+            .persist()
         )
-        append_outbox(spark, messages, outbox)
-        new_keys.unpersist()
+        try:
+            fresh.drop("service").write.mode("overwrite").parquet(batch_folder(alerts_path, service, batch_id))
+            if not fresh.isEmpty():
+                messages = fresh.join(F.broadcast(info_df), SERIES_KEYS, "left").select(
+                    F.lit("alert").alias("kind"),
+                    *SERIES_KEYS,
+                    F.col("t15").alias("period"),
+                    alert_message().alias("message"),
+                )
+                append_outbox(spark, messages, outbox)
+        finally:
+            fresh.unpersist()
 
-    return start_bucket_stream(events, service, history, checkpoint, lateness, available_now, on_batch)
+    return start_bucket_stream(events, service, history, checkpoint, lateness, available_now, on_batch, state_partitions)
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:

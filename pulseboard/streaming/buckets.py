@@ -60,6 +60,24 @@ def finish_buckets(user_rows: DataFrame, service: str) -> DataFrame:
     ).select("service", "_m.metric", "t15", "_m.value")
 
 
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a stream, fixing its number of state partitions when given.
+
+    Spark reads ``spark.sql.shuffle.partitions`` once, when a stream first
+    starts, and keeps it in the checkpoint; the session setting is restored
+    right after.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def batch_folder(root: str, service: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/service={service}/batch_id={batch_id}"
 
@@ -72,14 +90,20 @@ def start_bucket_stream(
     lateness: str = "15 minutes",
     available_now: bool = True,
     on_batch: Callable[[DataFrame, int], None] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the bucket stream of one service; each micro-batch stores its closed buckets."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        closed = finish_buckets(batch, service)
-        closed.drop("service").write.mode("overwrite").parquet(batch_folder(out_path, service, batch_id))
-        if on_batch is not None:
-            on_batch(closed, batch_id)
+        # The closed buckets are read more than once below; persisting them keeps
+        # the micro-batch from being recomputed for each action.
+        closed = finish_buckets(batch, service).persist()
+        try:
+            closed.drop("service").write.mode("overwrite").parquet(batch_folder(out_path, service, batch_id))
+            if on_batch is not None:
+                on_batch(closed, batch_id)
+        finally:
+            closed.unpersist()
 
     writer = (
         user_buckets(events, service, lateness)
@@ -88,7 +112,7 @@ def start_bucket_stream(
         .foreachBatch(write)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_state_partitions(writer, events.sparkSession, state_partitions)
 
 
 def read_bucket_stream(spark: SparkSession, out_path: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 One streaming aggregation per UTC day in update mode: every micro-batch emits
 the days it touched with their running totals.  Distinct users and posts are
-HyperLogLog++ estimates (relative standard deviation 1%), whose state is a
-fixed-size sketch per day, so the state does not grow with the audience.
+HyperLogLog estimates from Apache DataSketches with 2^14 buckets (relative
+standard error about 0.8%, exact for small counts).  Each day's state is one
+compact binary sketch per column, so the state does not grow with the
+audience and the aggregation stays in generated code.
 
 Each micro-batch is stored under its batch id (overwritten on replay); the
 current value of a day is the row from the latest batch that touched it.
@@ -16,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseboard.functions.columns import ratio
+from pulseboard.streaming.buckets import start_with_state_partitions
 
 
-def day_counters(events: DataFrame, lateness: str = "1 day", rsd: float = 0.01) -> DataFrame:
+def day_counters(events: DataFrame, lateness: str = "1 day", lg_k: int = 14) -> DataFrame:
     """Streaming per-day events, views, likes, estimated users and posts, and CTR."""
     return (
         events.withWatermark("time", lateness)
@@ -27,23 +30,28 @@ def day_counters(events: DataFrame, lateness: str = "1 day", rsd: float = 0.01)
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("action") == "view").alias("views"),
             F.count_if(F.col("action") == "like").alias("likes"),
-            F.approx_count_distinct("user_id", rsd).alias("users"),
-            F.approx_count_distinct("post_id", rsd).alias("posts"),
+            F.hll_sketch_agg("user_id", lg_k).alias("_users"),
+            F.hll_sketch_agg("post_id", lg_k).alias("_posts"),
         )
         .select(
             F.to_date("window.start").alias("day"),
             "events",
             "views",
             "likes",
-            "users",
-            "posts",
+            F.hll_sketch_estimate("_users").alias("users"),
+            F.hll_sketch_estimate("_posts").alias("posts"),
             ratio("likes", "views").alias("ctr"),
         )
     )
 
 
 def start_today_stream(
-    events: DataFrame, out_path: str, checkpoint: str, lateness: str = "1 day", available_now: bool = True
+    events: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    lateness: str = "1 day",
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
@@ -54,7 +62,8 @@ def start_today_stream(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return start_with_state_partitions(writer, events.sparkSession, state_partitions)
 
 
 def read_today(spark: SparkSession, out_path: str) -> DataFrame:
