@@ -11,6 +11,7 @@ its key is not already stored, so reruns and replays never send twice.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
     Work tables, stream checkpoints and lineage cuts all live below it, never in
-    a machine-local temporary folder.
+    a machine-local temporary folder.  Only a local session without that setting gets a
+    new temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for work tables")
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for work tables")
+        sc.setCheckpointDir(path or tempfile.mkdtemp(prefix="run-"))
+        path = path or sc.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseboard.sources.sinks import shared_dir
+
 PROFILE_FIELDS = [
     T.StructField("gender", T.IntegerType()),
     T.StructField("age", T.IntegerType()),
@@ -137,8 +139,9 @@ class Tables:
 
 
 def open_tables(spark: SparkSession, root: str) -> Tables:
-    """Pin UTC and return lazy readers for the tables stored under ``root``."""
+    """Pin UTC, make sure checkpoints have a folder, and return lazy readers for the tables under ``root``."""
     use_utc(spark)
+    shared_dir(spark)
     return Tables(spark, root)
 
 
