@@ -75,7 +75,7 @@ def repeated_keys(texts: DataFrame, keys_of: KeysOf, expected: int) -> Broadcast
     merged = texts.mapInArrow(count, "block long, cells binary").groupBy("block").applyInPandas(_merge, "block long, bits binary")
     size = 1 << (BLOCK_BITS - 3)
     bits = np.zeros(ROWS << (log_width - 3), dtype=np.uint8)
-    for block, part in merged.toLocalIterator():
+    for block, part in merged.collect():
         bits[block * size : (block + 1) * size] = np.frombuffer(part, dtype=np.uint8)
     return texts.sparkSession.sparkContext.broadcast(bits)
 
