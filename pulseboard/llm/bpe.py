@@ -152,6 +152,8 @@ class WordEncoder:
         """The parts of a word that are encoded on their own; special tokens as their ids."""
         if raw.isalpha():  # ASCII letters only
             return [raw.lower().decode()]
+        if raw[:-1].isalpha() and raw[-1] in b".,;:!?":
+            return [raw[:-1].lower().decode(), raw[-1:].decode()]
         text = raw.decode()
         if text.isprintable() and "<|" not in text and max(text) < "\u0250" and "\u0130" not in text:
             parts = PARTS.findall(text.lower())
@@ -176,13 +178,13 @@ class WordEncoder:
             self.known[word] = ids[0] if len(ids) == 1 else b"".join(ids)
         return self.known
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Each text's ids as little-endian 32-bit integers; null texts are empty."""
         batch: list[list[bytes]] = []
         size = 0
-        for text in texts:
-            batch.append((text or "").encode().split())
-            size += len(text or "")
+        for text in texts.cast(pa.binary()).to_pylist():
+            batch.append((text or b"").split())
+            size += len(text or b"")
             if size > SLICE_BYTES:
                 yield from self._encode_batch(batch)
                 batch, size = [], 0
@@ -221,7 +223,7 @@ def encode_texts(documents: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows = batch.slice(first, 500)
-                ids = list(words.encode(rows.column("text").to_pylist()))
+                ids = list(words.encode(rows.column("text")))
                 decoded = pa.array(map(words.decode, ids), pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ids, pa.binary()), decoded], ["doc_id", "ids", "decoded"])
 

@@ -7,10 +7,10 @@ one array.  Bands of coordinates propose candidates; a link counts only if the f
 shingle sets reach the similarity.
 
 Documents with equal sets are represented by the smallest id, so only different texts
-meet in the bands.  In a band's bucket every document is first compared with one hub, not with
-all others.  Then only pairs that share a bucket and are still in different components
-are compared, block by block, so a large group of copies costs about one comparison a document and
-bucket, and no link is lost between documents that share a bucket.
+meet in the bands.  Each bucket names its most central document as hub, and the buckets of one hub form
+a group.  There, documents are compared with the hub first and then only with those that
+share a band and are not joined yet, so a large group of copies costs about one comparison a
+document, and no link is lost between documents that share a bucket.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.components import components
@@ -34,7 +34,7 @@ BANDS, BAND_ROWS = 40, 5  # a pair at 0.8 shares no band with probability 1e-7
 RING_BITS = 20
 CHUNK = 2048
 BLOCK = 1000
-SMALL_FAMILIES = 2000  # documents of small families in one task, about
+SMALL_GROUPS = 2000  # documents of small groups in one task, about
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -104,66 +104,52 @@ def _sets(documents: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
     return rows.mapInArrow(build, "doc_id long, shingles array<long>")
 
 
-def similar(a: Column, b: Column, percent: int) -> Column:
-    """Whether two sets' intersection is at least this percentage of their union."""
-    shared = F.size(F.array_intersect(a, b))
-    return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
+def _link_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) from each document to the smallest one that its group joins it with.
 
-
-def _confirm(pairs: DataFrame, documents: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar."""
-    pairs = stored(pairs, "near_pairs")
-    ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = stored(_sets(documents, ids, shingle), "near_sets")
-    left = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set"))
-    right = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set"))
-    return pairs.join(left, "b").join(right, "a").filter(similar(F.col("a_set"), F.col("b_set"), percent)).select("a", "b")
-
-
-def _compare_families(members: DataFrame, sizes_from: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join different components of a family of candidates.
-
-    A large family is cut into blocks of ``BLOCK`` documents and every two blocks meet in a task of
-    their own; small families share tasks.  Inside a task only documents that share a band and are
-    not joined yet are compared, and only links that join something are returned.
+    ``members`` has (hub, doc_id, bands, shingles).  A large group is cut into blocks of ``BLOCK`` documents
+    and every two blocks meet in a task of their own, with the hub; small groups share tasks.
     """
-    blocks = sizes_from.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).filter("blocks > 1")
-    dealt = members.join(blocks, "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tasks = 1 + sizes_from.count() // SMALL_FAMILIES
-    task = F.when(F.col("blocks") > 1, F.col("family")).otherwise(-1 - F.pmod(F.xxhash64("family"), F.lit(tasks)))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+    sizes = members.groupBy("hub").agg(F.count("*").alias("size"))
+    sizes = stored(sizes, "near_groups")
+    tasks = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // SMALL_GROUPS
+    dealt = members.join(sizes, "hub").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    # The hub belongs to all blocks: most documents link with it, and what is joined is not compared again.
+    dealt = dealt.withColumn("block", F.explode(F.when(F.col("doc_id") == F.col("hub"), every).otherwise(F.array(own))))
+    dealt = dealt.withColumn("other", F.explode(every))
+    task = F.when(F.col("blocks") > 1, F.col("hub")).otherwise(-1 - F.pmod(F.xxhash64("hub"), F.lit(tasks)))
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, family in rows.groupby("family"):
-            family = family.drop_duplicates("doc_id")
-            ids, places = family["doc_id"].tolist(), family["block"].to_numpy()
-            parent = {c: c for c in family["component_id"].tolist()}
-
-            def root(c: int) -> int:
-                while parent[c] != c:
-                    parent[c] = c = parent[parent[c]]
-                return c
-
-            own, keys = family["component_id"].tolist(), np.stack(family["bands"].to_list())
-            sets = [frozenset(s.tolist()) for s in family["shingles"]]
-            two_blocks = places.min() != places.max()
+        for hub, group in rows.groupby("hub"):
+            group = group.drop_duplicates("doc_id")
+            group = group.iloc[np.argsort(group["doc_id"].to_numpy() != hub, kind="stable")]
+            ids, keys = group["doc_id"].tolist(), np.stack(group["bands"].to_list())
+            sets = [frozenset(s.tolist()) for s in group["shingles"]]
+            parent = list(range(len(ids)))
+
+            def root(i: int) -> int:
+                while parent[i] != i:
+                    parent[i] = i = parent[parent[i]]
+                return i
+
             for i in range(len(ids)):
-                meets = (keys[i + 1 :] == keys[i]).any(axis=1)
-                if two_blocks:
-                    meets &= places[i + 1 :] != places[i]
-                for j in (np.flatnonzero(meets) + i + 1).tolist():
-                    a, b = root(own[i]), root(own[j])
+                for j in (np.flatnonzero((keys[i + 1 :] == keys[i]).any(axis=1)) + i + 1).tolist():
+                    a, b = root(i), root(j)
                     if a != b:
                         shared = len(sets[i] & sets[j])
                         if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
                             parent[max(a, b)] = min(a, b)
-                            found.append((ids[i], ids[j]))
+            smallest: dict[int, int] = {}
+            for i, doc_id in enumerate(ids):
+                smallest[root(i)] = min(doc_id, smallest.get(root(i), doc_id))
+            found += [(smallest[root(i)], doc_id) for i, doc_id in enumerate(ids) if smallest[root(i)] != doc_id]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     keys = [task.alias("task"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    return dealt.groupBy(*keys).applyInPandas(compare, "a long, b long")
+    return dealt.groupBy(*keys).applyInPandas(link, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -184,20 +170,10 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     # The most central document, which meets the most others, is the likeliest to link with all.
     central = met.groupBy("doc_id").agg(F.sum("members").alias("central"))
     hubs = met.join(central, "doc_id").groupBy("band").agg(F.max(F.struct("central", (-F.col("doc_id")).alias("id"))).alias("top"))
-    shared = met.join(hubs.select("band", (-F.col("top.id")).alias("hub")), "band")
-    pairs = shared.filter("doc_id != hub").select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct()
-    links = _confirm(pairs, documents, shingle, percent).checkpoint()
-    first = components(links)
-
-    # What the hubs left apart: documents of buckets that still hold several components.
-    placed = shared.join(first.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    split = placed.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).filter("low < high")
-    apart = placed.join(split.select("band"), "band", "left_semi").groupBy("doc_id").agg(F.first("component_id").alias("component_id"))
-    families = components(pairs).select(F.col("node").alias("doc_id"), F.col("component_id").alias("family"))
-    apart = stored(apart.join(families, "doc_id").join(distinct.select("doc_id", "bands"), "doc_id"), "near_apart")
-    more = _compare_families(apart.join(_sets(documents, apart.select("doc_id"), shingle), "doc_id"), apart, percent)
-    joined = components(first.select(F.col("node").alias("a"), F.col("component_id").alias("b")).unionByName(more))
+    groups = met.join(hubs.select("band", (-F.col("top.id")).alias("hub")), "band").select("hub", "doc_id").distinct()
+    groups = stored(groups, "near_members")
+    sets = _sets(documents, groups.select("doc_id").distinct(), shingle).join(distinct.select("doc_id", "bands"), "doc_id")
+    joined = components(stored(_link_groups(groups.join(sets, "doc_id"), percent), "near_links"))
 
     copies = distinct.select("content", F.col("doc_id").alias("node")).join(joined, "node", "left")
     copies = copies.select("content", F.coalesce("component_id", "node").alias("component"))

@@ -87,7 +87,7 @@ def token_pieces(documents: DataFrame, vocabulary_path: str, window: int = WINDO
         words = encoder(vocabulary)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text"))):
                 ids += end
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at : at + 4 * window]
