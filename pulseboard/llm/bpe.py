@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-HELD_WORDS = 1_000_000
+HELD_WORDS = 500_000
 SLICE_BYTES = 4 << 20
 NEVER = 1 << 40
 #: How the vocabulary's pre-tokeniser splits words, for texts below U+0250.
