@@ -11,9 +11,10 @@ from the data itself, each as one small aggregate:
   or the end of the data when nothing alerts;
 * experiments: every row of the experiments table, or the earliest-starting
   ``ab`` experiment where a job drills into a single one;
-* the investigated bad day: the day whose daily users fell furthest below the
-  mean of the seven days before it;
-* the campaign day: the day that brought the most new users through ads.
+* the investigated bad day: the day on which one city lost the most users
+  against the seven days before it;
+* the campaign day: the day that brought the most new users through ads above
+  the seven days before it.
 
 Jobs that store results (report tables, the outbox, stream checkpoints) write
 below ``spark.checkpoint.dir``, in a folder named after the data folder.
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pulseboard.plans import alerts, audience, buckets, daily_report, dashboards, experiments, kpis, profiles, retention
 from pulseboard.sources import conform
 from pulseboard.sources.sinks import work_path
-from pulseboard.sources.tables import open_tables, table_path
+from pulseboard.sources.tables import open_tables, table_path, time_between
 
 # ---------------------------------------------------------------- defaults
 
@@ -47,13 +48,24 @@ def default_as_of(feed: DataFrame) -> dt.date:
     return last_event_day(feed) + dt.timedelta(days=1)
 
 
-def default_alert_moment(feed: DataFrame, messages: DataFrame) -> dt.datetime:
-    """Just after the last bucket that alerts under live scoring, else the end of the data."""
-    live = alerts.anomaly_scores(feed, messages, mode="live")
-    last = live.filter("is_alert").agg(F.max("t15").alias("t")).first()["t"]
-    if last is None:
-        return dt.datetime.combine(default_as_of(feed), dt.time())
-    return last + dt.timedelta(minutes=15)
+def default_alert_moment(feed: DataFrame, messages: DataFrame, days: int = 7) -> dt.datetime:
+    """Just after the last bucket that alerts under live scoring, else the end of the data.
+
+    Searches backwards in steps of ``days``, so usually only the last days are read.  Each step also
+    reads the day before it, which live scoring looks back on.
+    """
+    last_moment = stop = dt.datetime.combine(default_as_of(feed), dt.time())
+    start = None
+    while start is None or stop > start:
+        begin = stop - dt.timedelta(days=days)
+        recent = time_between(F.col("time"), begin - dt.timedelta(days=1), stop)
+        live = alerts.anomaly_scores(feed.filter(recent), messages.filter(recent), mode="live")
+        found = live.filter(F.col("is_alert") & (F.col("t15") >= F.lit(begin))).agg(F.max("t15").alias("t")).first()["t"]
+        if found is not None:
+            return found + dt.timedelta(minutes=15)
+        start = start or dt.datetime.combine(first_event_day(feed), dt.time())
+        stop = begin
+    return last_moment
 
 
 def first_ab_experiment(experiment_rows: DataFrame) -> str:
@@ -74,30 +86,37 @@ def experiment_dates(experiment_rows: DataFrame, name: str) -> tuple[dt.date, dt
 
 
 def worst_day(feed: DataFrame, baseline_days: int = 7) -> dt.date:
-    """The day whose distinct users fell furthest below the mean of the previous days."""
-    daily = feed.groupBy(F.to_date("time").alias("day")).agg(F.count_distinct("user_id").alias("dau"))
-    w = Window.orderBy("day").rowsBetween(-baseline_days, -1)
-    # One row per day: this window is over the daily table, whose size is the number of days.
-    scored = daily.withColumn("_base", F.avg("dau").over(w)).withColumn("_n", F.count("dau").over(w))
-    row = (
-        scored.filter(F.col("_n") == baseline_days)
-        .withColumn("_drop", (F.col("_base") - F.col("dau")) / F.col("_base"))
-        .orderBy(F.col("_drop").desc(), "day")
-        .first()
-    )
+    """The day on which one city lost the most users against its mean of the days before.
+
+    An outage often hits one place and hardly shows in the total.  The loss is measured in standard
+    deviations of a count of that size, so small cities don't win by chance.
+    """
+    city = F.trim("city").alias("city")
+    daily = feed.filter(F.col("city").isNotNull()).groupBy(city, F.to_date("time").alias("day")).agg(F.count_distinct("user_id").alias("users"))
+    daily = daily.checkpoint(eager=True)  # one row per city and day
+    low, high = daily.agg(F.min("day"), F.max("day")).first()
+    if low is None:
+        return last_event_day(feed)
+    days = daily.select("city").distinct().withColumn("day", F.explode(F.sequence(F.lit(low), F.lit(high))))
+    w = Window.partitionBy("city").orderBy("day").rowsBetween(-baseline_days, -1)
+    usual = F.avg(F.coalesce("users", F.lit(0))).over(w)
+    scored = days.join(daily, ["city", "day"], "left").withColumn("usual", usual).filter(F.col("usual") > 0)
+    loss = (F.col("usual") - F.coalesce("users", F.lit(0))) / F.sqrt("usual")
+    row = scored.filter(F.col("day") >= F.date_add(F.lit(low), baseline_days)).orderBy(loss.desc(), "day").first()
     return row["day"] if row is not None else last_event_day(feed)
 
 
-def campaign_day(feed: DataFrame, source: str = "ads") -> dt.date:
-    """The start day with the most users whose first row came through ``source``."""
-    first = profiles.user_first_seen(feed)
-    row = (
-        first.filter(F.col("first_source") == source)
-        .groupBy("start_date")
-        .count()
-        .orderBy(F.col("count").desc(), "start_date")
-        .first()
-    )
+def campaign_day(feed: DataFrame, source: str = "ads", baseline_days: int = 7) -> dt.date:
+    """The day whose new users through ``source`` exceed the mean of the days before it the most.
+
+    The first days of the data are left out: everyone looks new there.
+    """
+    first = profiles.user_first_seen(feed).filter(F.col("first_source") == source)
+    daily = first.groupBy("start_date").agg(F.count("*").alias("users"))
+    # One row per day: this window is over the daily table, whose size is the number of days.
+    w = Window.orderBy("start_date").rowsBetween(-baseline_days, -1)
+    scored = daily.withColumn("usual", F.avg("users").over(w)).withColumn("days", F.count("users").over(w))
+    row = scored.filter(F.col("days") == baseline_days).orderBy((F.col("users") - F.col("usual")).desc(), "start_date").first()
     return row["start_date"] if row is not None else first_event_day(feed)
 
 
@@ -441,6 +460,14 @@ def linearized_likes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.linearized_likes(t.feed, first, last)
 
 
+def bucket_ctr_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.bucket_ctr_histogram(_users(spark, data_dir))
+
+
+def smoothed_ctr_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.smoothed_ctr_histogram(_users(spark, data_dir))
+
+
 def linearized_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     first, last = experiment_dates(t.experiments, first_ab_experiment(t.experiments))

@@ -412,6 +412,16 @@ def ctr_histogram(users: DataFrame, bins: int = 50) -> DataFrame:
     return histogram(users, ["experiment"], "exp_group", "ctr", bins)
 
 
+def smoothed_ctr_histogram(users: DataFrame, bins: int = 50) -> DataFrame:
+    """Histogram of smoothed user CTR, to see what smoothing does before its test."""
+    return histogram(smoothed_ctr(users), ["experiment"], "exp_group", "smoothed_ctr", bins)
+
+
+def bucket_ctr_histogram(users: DataFrame, bins: int = 20) -> DataFrame:
+    """Histogram of the bucket CTRs that the bucket tests compare."""
+    return histogram(bucket_ctr(users), ["experiment"], "exp_group", "bucket_ctr", bins).withColumnRenamed("users", "buckets")
+
+
 def ctr_box_stats(users: DataFrame) -> DataFrame:
     return box_stats(users, ["experiment", "exp_group"], "ctr").select(
         "experiment", "exp_group", "users", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"

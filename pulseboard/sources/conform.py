@@ -3,8 +3,9 @@ store clean rows partitioned by UTC date.
 
 Every input row lands in exactly one output.  Clean rows keep their values as
 logged (no trimming, case folding or repair) and gain ``event_date``; bad rows
-keep theirs and gain a ``reason``.  Both writes overwrite only the dates they
-contain, so reloading a day replaces it.
+keep theirs and gain a ``reason``.  Stored partitions are keyed by the day of arrival too: rows
+arrive up to days late, so one event date is filled by several loads.  A load holds whole days of
+arrival; loading one again replaces exactly its own rows.
 """
 
 from __future__ import annotations
@@ -65,11 +66,12 @@ def split_rows(df: DataFrame, checks: list[tuple[Column, str]]) -> tuple[DataFra
 
 
 def _store(good: DataFrame, bad: DataFrame, clean_path: str | None, quarantine_path: str | None) -> None:
+    arrived = F.to_date("received_at")
     if clean_path:
-        replace_partitions(good, clean_path, "event_date")
+        replace_partitions(good.withColumn("arrival_date", arrived), clean_path, "event_date", "arrival_date")
     if quarantine_path:
-        # Bad rows may lack a time, so they are grouped by reason instead of date.
-        replace_partitions(bad, quarantine_path, "reason")
+        # Bad rows may lack a time, so they are grouped by reason instead of event date.
+        replace_partitions(bad.withColumn("arrival_date", arrived), quarantine_path, "reason", "arrival_date")
 
 
 def conform_feed_actions(

@@ -77,12 +77,12 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
     )
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
-    """Write ``df``, replacing only the partitions of ``partition_by`` it contains."""
+def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``df``, replacing only the partitions of the ``partition_by`` columns it contains."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
+        .partitionBy(*partition_by)
         .parquet(path)
     )
 

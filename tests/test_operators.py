@@ -36,6 +36,11 @@ def test_welch_swap_negates_t_and_keeps_p(spark):
     assert ba.t == pytest.approx(-ab.t) and ba.p_value == pytest.approx(ab.p_value)
 
 
+def test_welch_null_for_many_equal_values_over_partitions(spark):
+    row = welch_test(two_groups(spark, [0.1] * 600, [0.1] * 600).repartition(7), ["k"], "g", "v", "a", "b").first()
+    assert row.t is None and row.p_value is None
+
+
 def test_welch_null_when_too_small_or_constant(spark):
     one_value = welch_test(two_groups(spark, [1.0], B), ["k"], "g", "v", "a", "b").first()
     constant = welch_test(two_groups(spark, [3, 3, 3], [3, 3]), ["k"], "g", "v", "a", "b").first()

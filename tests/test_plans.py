@@ -368,6 +368,32 @@ def test_conform_splits_every_row_once(spark, data_root, folder, scratch):
     assert "receiver_id" in msgs.columns and msgs.count() <= spark.read.parquet(f"{src}/message_actions.parquet").count()
 
 
+def test_loading_arrival_days_in_turn_keeps_late_rows(spark, data_root, scratch):
+    rows = spark.read.parquet(str(data_root / "sf0.01" / "feed_actions.parquet"))
+    expected = 0
+    for day in ("2026-03-10", "2026-03-11"):
+        arrived = rows.filter(F.to_date("received_at") == day)
+        arrived.write.parquet(f"{scratch}/raw-{day}")
+        expected += arrived.count()
+    for day in ("2026-03-10", "2026-03-11", "2026-03-10"):  # the last load repeats the first
+        conform.conform_feed_actions(spark, f"{scratch}/raw-{day}", f"{scratch}/clean", f"{scratch}/bad")
+    assert spark.read.parquet(f"{scratch}/clean").count() + spark.read.parquet(f"{scratch}/bad").count() == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_default_days_find_the_campaign_and_the_outage(spark, data_root, folder):
+    feed = open_tables(spark, str(data_root / folder)).feed
+    assert str(jobs.campaign_day(feed)) == "2026-03-24"
+    assert str(jobs.worst_day(feed)) == "2026-04-07"
+
+
+def test_ctr_histograms_count_every_value(spark, sf):
+    buckets = jobs.bucket_ctr_job(spark, sf).filter("bucket_ctr is not null").count()
+    assert jobs.bucket_ctr_histogram_job(spark, sf).agg(F.sum("buckets")).first()[0] == buckets
+    users = jobs.smoothed_ctr_job(spark, sf).filter("smoothed_ctr is not null").count()
+    assert jobs.smoothed_ctr_histogram_job(spark, sf).agg(F.sum("users")).first()[0] == users
+
+
 def test_added_histograms_count_every_value(spark, sf):
     hist = jobs.linearized_histogram_job(spark, sf)
     lin = jobs.linearized_likes_job(spark, sf)
