@@ -15,6 +15,7 @@ splitting odd words is left to that library; the merges are applied here.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -29,7 +30,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-HELD_WORDS = 500_000
+HELD_WORDS = 350_000
 SLICE_BYTES = 4 << 20
 NEVER = 1 << 40
 #: How the vocabulary's pre-tokeniser splits words, for texts below U+0250.
@@ -49,7 +50,11 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 
 
 class WordEncoder:
-    """Token ids of white-space separated words, kept for up to ``HELD_WORDS`` words."""
+    """Token ids of white-space separated words.
+
+    After each ``HELD_WORDS`` new words the table is set aside, and the one set aside before is dropped, so
+    frequent words stay and memory is bounded.
+    """
 
     def __init__(self, vocabulary: str) -> None:
         spec = json.loads(vocabulary)
@@ -73,6 +78,7 @@ class WordEncoder:
         self.fits: dict[int, bool] = {}
         self.known: dict[bytes, bytes] = {}
         self.known_parts: dict[str, bytes] = {}
+        self.aside: tuple[dict[bytes, bytes], dict[str, bytes]] = {}, {}
 
     def _spine(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens along one edge of this token's merge tree, first merged first, each with the rank of its next merge."""
@@ -167,12 +173,18 @@ class WordEncoder:
                 out += [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(clean)]
         return out
 
-    def learn(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Encode these words; return the table of ids by word, which has them all."""
         if len(self.known) > HELD_WORDS:
+            self.aside = self.known, self.known_parts
             self.known, self.known_parts = {}, {}
-        fresh = {w: self._split(w) for w in words}
-        self._encode_parts({p for parts in fresh.values() for p in parts if isinstance(p, str)}.difference(self.known_parts))
+        old_words, old_parts = self.aside
+        again = {w: old_words[w] for w in words if w in old_words}
+        self.known |= again
+        fresh = {w: self._split(w) for w in words if w not in again}
+        parts = {p for parts in fresh.values() for p in parts if isinstance(p, str)}.difference(self.known_parts)
+        self.known_parts |= {p: old_parts[p] for p in parts if p in old_parts}
+        self._encode_parts(parts.difference(old_parts))
         for word, parts in fresh.items():
             ids = [self.known_parts[p] if isinstance(p, str) else pack("<I", p) for p in parts]
             self.known[word] = ids[0] if len(ids) == 1 else b"".join(ids)
@@ -190,11 +202,19 @@ class WordEncoder:
                 batch, size = [], 0
         yield from self._encode_batch(batch)
 
-    def _encode_batch(self, batch: list[list[bytes]]) -> Iterator[bytes]:
-        found = [list(map(self.known.get, words)) for words in batch]
-        table = self.learn({w for words, ids in zip(batch, found) if None in ids for w, i in zip(words, ids) if i is None})
-        for words, ids in zip(batch, found):
-            yield b"".join([table[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
+    def _encode_batch(self, batch: list[list[bytes]]) -> list[bytes]:
+        collects = gc.isenabled()
+        gc.disable()  # many small lists and no cycles: looking for garbage takes a seventh of the time
+        try:
+            found = [list(map(self.known.get, words)) for words in batch]
+            table = self.learn({w for words, ids in zip(batch, found) if None in ids for w, i in zip(words, ids) if i is None})
+            return [
+                b"".join([table[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
+                for words, ids in zip(batch, found)
+            ]
+        finally:
+            if collects:
+                gc.enable()
 
     def decode(self, ids: bytes) -> bytes:
         """The tokens' texts joined by spaces, special tokens included, as UTF-8."""
