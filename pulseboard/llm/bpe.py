@@ -33,6 +33,7 @@ from tokenizers import Tokenizer
 HELD_WORDS = 350_000
 SLICE_BYTES = 4 << 20
 NEVER = 1 << 40
+LONG_WORD = 100
 #: How the vocabulary's pre-tokeniser splits words, for texts below U+0250.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Byte-level vocabularies spell bytes that don't print as characters from U+0100 on.
@@ -72,13 +73,15 @@ class WordEncoder:
         self.inner = {t: i for t, i in self.ids.items() if not t.endswith(self.end)}
         self.final = {t.removesuffix(self.end): i for t, i in self.ids.items() if t.endswith(self.end)}
         self.library = Tokenizer.from_str(vocabulary)
-        self.tails = [{t[i:] for t in tokens for i in range(len(t))} for tokens in (self.inner, self.final)]
+        #: What tokens inside and at the end of a word end in: the token that this is, or -1.
+        self.tails = [{t[i:]: tokens.get(t[i:], -1) for t in tokens for i in range(len(t))} for tokens in (self.inner, self.final)]
         self.left_edges: dict[int, list[tuple[int, int]]] = {}
         self.right_edges: dict[int, list[tuple[int, int]]] = {}
         self.fits: dict[int, bool] = {}
         self.known: dict[bytes, bytes] = {}
-        self.known_parts: dict[str, bytes] = {}
-        self.aside: tuple[dict[bytes, bytes], dict[str, bytes]] = {}, {}
+        self.special_parts = {i: pack("<I", i) for i in self.special.values()}
+        self.known_parts: dict[str | int, bytes] = dict(self.special_parts)
+        self.aside: tuple[dict[bytes, bytes], dict[str | int, bytes]] = {}, {}
 
     def _spine(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens along one edge of this token's merge tree, first merged first, each with the rank of its next merge."""
@@ -115,49 +118,60 @@ class WordEncoder:
             else:
                 j += 1
 
+    def _last_token(self, word: str, stop: int, path: list[tuple[int, int] | None], final: bool = False) -> tuple[int, int]:
+        """The last token of this prefix's encoding and where it starts; ``path`` has those of shorter prefixes, once needed."""
+        ends, fits = self.tails[final], self.fits
+        found = []
+        for start in range(stop - 1, -1, -1):
+            token = ends.get(word[start:stop])
+            if token is None:
+                break
+            if token >= 0:
+                found.append((token, start))
+        for state in reversed(found):  # from the longest that may end here; exactly one fits
+            token, start = state
+            if start == 0:
+                return state
+            left = path[start]
+            if left is None:
+                left = path[start] = self._last_token(word, start, path)
+            pair = left[0] << 20 | token
+            fit = fits.get(pair)
+            if fit is None:
+                fit = fits[pair] = self._fit(left[0], token)
+            if fit:
+                return state
+        raise ValueError(f"the vocabulary has no token for the end of {word[:stop]!r}")
+
     def _encode_parts(self, parts: Iterable[str]) -> None:
         """Walk the trie of these split words in depth-first order and store their ids."""
-        inner, final, tails, fits = self.inner, self.final, self.tails, self.fits
-        last, begin = [-1], [0]  # for each prefix of the current word: its last token, and where that starts
+        final, known = self.final, self.known_parts
+        path: list[tuple[int, int] | None] = [None]  # a node for each prefix of the current word
         before = ""
         for word in sorted(parts):
-            same, most = 0, min(len(word), len(before), len(last) - 1)
+            whole = final.get(word)
+            if whole is not None:
+                known[word] = pack("<I", whole)
+                continue
+            same, size = 0, len(word)
+            most = min(size, len(path)) - 1
             while same < most and word[same] == before[same]:
                 same += 1
-            del last[same + 1 :], begin[same + 1 :]
-            size = len(word)
-            for stop in [*range(len(last), size), size]:
-                tokens = final if stop == size else inner
-                ends = tails[stop == size]
-                start = stop - 1
-                while start > 0 and word[start - 1 : stop] in ends:
-                    start -= 1
-                while True:  # from the longest that may end here; exactly one fits
-                    token = tokens.get(word[start:stop])
-                    if token is not None:
-                        if start == 0:
-                            break
-                        pair = last[start] << 20 | token
-                        fit = fits.get(pair)
-                        if fit is None:
-                            fit = fits[pair] = self._fit(last[start], token)
-                        if fit:
-                            break
-                    start += 1
-                if stop < size:
-                    last.append(token)
-                    begin.append(start)
+            del path[same + 1 :]
+            path += [None] * (size - len(path))
+            if size > LONG_WORD:  # from the left, so that no prefix waits for a long chain of others
+                for stop in range(1, size):
+                    path[stop] = path[stop] or self._last_token(word, stop, path)
+            token, start = self._last_token(word, size, path, final=True)
             out = [token]
             while start:
-                out.append(last[start])
-                start = begin[start]
-            self.known_parts[word] = pack(f"<{len(out)}I", *out[::-1])
+                token, start = path[start]
+                out.append(token)
+            known[word] = pack(f"<{len(out)}I", *out[::-1])
             before = word
 
     def _split(self, raw: bytes) -> list[str | int]:
         """The parts of a word that are encoded on their own; special tokens as their ids."""
-        if raw.isalpha():  # ASCII letters only
-            return [raw.lower().decode()]
         if raw[:-1].isalpha() and raw[-1] in b".,;:!?":
             return [raw[:-1].lower().decode(), raw[-1:].decode()]
         text = raw.decode()
@@ -174,20 +188,23 @@ class WordEncoder:
         return out
 
     def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Encode these words; return the table of ids by word, which has them all."""
+        """Encode those of these words that are new; return the table of ids by word, which has them all."""
         if len(self.known) > HELD_WORDS:
             self.aside = self.known, self.known_parts
-            self.known, self.known_parts = {}, {}
+            self.known, self.known_parts = {}, dict(self.special_parts)
+        words = words.difference(self.known)
         old_words, old_parts = self.aside
         again = {w: old_words[w] for w in words if w in old_words}
         self.known |= again
-        fresh = {w: self._split(w) for w in words if w not in again}
-        parts = {p for parts in fresh.values() for p in parts if isinstance(p, str)}.difference(self.known_parts)
+        fresh = words.difference(again)
+        plain = {w: w.lower().decode() for w in fresh if w.isalpha()}  # ASCII letters only
+        split = {w: self._split(w) for w in fresh if w not in plain}
+        parts = set(plain.values()).union(*split.values()).difference(self.known_parts)
         self.known_parts |= {p: old_parts[p] for p in parts if p in old_parts}
         self._encode_parts(parts.difference(old_parts))
-        for word, parts in fresh.items():
-            ids = [self.known_parts[p] if isinstance(p, str) else pack("<I", p) for p in parts]
-            self.known[word] = ids[0] if len(ids) == 1 else b"".join(ids)
+        ids = self.known_parts.__getitem__
+        self.known.update(zip(plain, map(ids, plain.values())))
+        self.known.update((w, b"".join(map(ids, p))) for w, p in split.items())
         return self.known
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
@@ -206,12 +223,8 @@ class WordEncoder:
         collects = gc.isenabled()
         gc.disable()  # many small lists and no cycles: looking for garbage takes a seventh of the time
         try:
-            found = [list(map(self.known.get, words)) for words in batch]
-            table = self.learn({w for words, ids in zip(batch, found) if None in ids for w, i in zip(words, ids) if i is None})
-            return [
-                b"".join([table[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
-                for words, ids in zip(batch, found)
-            ]
+            ids = self.learn(set().union(*batch)).__getitem__
+            return [b"".join(map(ids, words)) for words in batch]
         finally:
             if collects:
                 gc.enable()
