@@ -1,20 +1,14 @@
 """Streaming 15-minute bucket counts with exact distinct users.
 
-Exact distinct counts cannot be a single streaming aggregate, so the stream
-keeps one state row per (bucket, user) under a watermark.  In append mode a
-bucket's users are all evicted in the same micro-batch, the first one whose
-watermark passes the bucket's end, so ``foreachBatch`` can finish each bucket
-(users, views, likes, messages) from that batch alone.
-
-Each micro-batch writes to a folder named by its batch id, with overwrite: a
-replayed batch after a failure rewrites the same folder, so restarts and
-replays never duplicate a bucket.  The stream's state and progress live in its
-checkpoint, so a stopped stream resumes where it left off.
-
-Late rows follow Spark's watermark: a row whose time is more than ``lateness``
-before the greatest time seen in earlier micro-batches is dropped.  A bucket
-closes only when later events move the watermark past its end; the newest
-buckets stay open until such events arrive.
+A row is dropped if, on arrival, its time is more than ``lateness`` before the greatest time seen so
+far (see :mod:`pulseboard.streaming.arrival`).  A bucket closes once that greatest time is
+``lateness`` past its end: no later row can then be accepted into it.  The newest buckets
+stay open until such events arrive.
+
+Open buckets are kept as one row per bucket and user, so users are counted exactly, and the state
+grows with the users of the lateness period only.  Each micro-batch adds its rows to what the one
+before left, and writes the buckets that it closes to a folder named by its batch id, with
+overwrite: restarts and repeated micro-batches never duplicate or lose a bucket.
 """
 
 from __future__ import annotations
@@ -23,16 +17,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseboard.plans.buckets import FEED_SERIES, MESSAGE_SERIES
+from pulseboard.functions.columns import bucket_start
+from pulseboard.plans.buckets import FEED_SERIES, MESSAGE_SERIES, long_series
+from pulseboard.streaming.arrival import greatest_times, in_time, read_state, write_state
 
 SERIES = {"feed": FEED_SERIES, "messenger": MESSAGE_SERIES}
+BUCKET_MINUTES = 15
 
 
-def user_buckets(events: DataFrame, service: str, lateness: str = "15 minutes", minutes: int = 15) -> DataFrame:
-    """Per (bucket, user) partial counts of a streaming event frame, under a watermark."""
-    grouped = events.withWatermark("time", lateness).groupBy(F.window("time", f"{minutes} minutes"), "user_id")
+def user_buckets(events: DataFrame, service: str) -> DataFrame:
+    """Counts per bucket and user."""
+    grouped = events.groupBy(bucket_start("time", BUCKET_MINUTES).alias("t15"), "user_id")
     if service == "feed":
         return grouped.agg(
             F.count_if(F.col("action") == "view").alias("views"),
@@ -44,38 +42,10 @@ def user_buckets(events: DataFrame, service: str, lateness: str = "15 minutes",
 
 
 def finish_buckets(user_rows: DataFrame, service: str) -> DataFrame:
-    """Closed buckets from one micro-batch of per-user rows, long form ``(service, metric, t15, value)``."""
+    """Series values ``(service, metric, t15, value)`` from one row per bucket and user."""
     measures = [m for m in SERIES[service] if m != "users"]
-    per_bucket = user_rows.groupBy(F.col("window.start").alias("t15")).agg(
-        F.count(F.lit(1)).alias("users"), *[F.sum(m).alias(m) for m in measures]
-    )
-    return per_bucket.select(
-        F.lit(service).alias("service"),
-        "t15",
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("long").alias("value")) for m in SERIES[service]]
-            )
-        ).alias("_m"),
-    ).select("service", "_m.metric", "t15", "_m.value")
-
-
-def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
-    """Start a stream, fixing its number of state partitions when given.
-
-    Spark reads ``spark.sql.shuffle.partitions`` once, when a stream first
-    starts, and keeps it in the checkpoint; the session setting is restored
-    right after.
-    """
-    if state_partitions is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, previous)
+    per_bucket = user_rows.groupBy("t15").agg(F.count("user_id").alias("users"), *[F.sum(m).alias(m) for m in measures])
+    return long_series(service, per_bucket, SERIES[service])
 
 
 def batch_folder(root: str, service: str, batch_id: int) -> str:
@@ -90,29 +60,37 @@ def start_bucket_stream(
     lateness: str = "15 minutes",
     available_now: bool = True,
     on_batch: Callable[[DataFrame, int], None] | None = None,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the bucket stream of one service; each micro-batch stores its closed buckets."""
+    """Start the bucket stream of one service; each micro-batch stores the buckets it closes.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # The closed buckets are read more than once below; persisting them keeps
-        # the micro-batch from being recomputed for each action.
-        closed = finish_buckets(batch, service).persist()
-        try:
-            closed.drop("service").write.mode("overwrite").parquet(batch_folder(out_path, service, batch_id))
-            if on_batch is not None:
-                on_batch(closed, batch_id)
-        finally:
-            closed.unpersist()
-
-    writer = (
-        user_buckets(events, service, lateness)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
+    State between micro-batches lies beside the checkpoint, in ``<checkpoint>-state``.
+    """
+    state = f"{checkpoint.rstrip('/')}-state"
+    allowance = F.expr(f"INTERVAL {lateness}")
+    ends = F.col("t15") + F.expr(f"INTERVAL {BUCKET_MINUTES} MINUTES")
+    measures = [m for m in SERIES[service] if m != "users"]
+    schema = T.StructType(
+        [T.StructField("t15", T.TimestampType()), T.StructField("user_id", events.schema["user_id"].dataType)]
+        + [T.StructField(m, T.LongType()) for m in measures]
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return start_with_state_partitions(writer, events.sparkSession, state_partitions)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before, after = greatest_times(batch, f"{state}/seen", batch_id)
+        still_open = read_state(spark, f"{state}/users", batch_id, schema)
+        if before is not None:
+            still_open = still_open.filter(ends > F.lit(before) - allowance)
+        counts = still_open.unionByName(user_buckets(in_time(batch, before, lateness), service))
+        counts = counts.groupBy("t15", "user_id").agg(*[F.sum(m).alias(m) for m in measures])
+        stored = write_state(counts, f"{state}/users", batch_id)
+        closed = finish_buckets(stored.filter(ends <= F.lit(after).cast("timestamp") - allowance), service)
+        folder = batch_folder(out_path, service, batch_id)
+        closed.drop("service").write.mode("overwrite").parquet(folder)
+        if on_batch is not None:
+            on_batch(spark.read.schema(closed.drop("service").schema).parquet(folder).withColumn("service", F.lit(service)), batch_id)
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_bucket_stream(spark: SparkSession, out_path: str) -> DataFrame:

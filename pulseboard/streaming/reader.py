@@ -1,6 +1,6 @@
 """Event streams from a landing folder of Parquet files.
 
-Files are picked up in arrival order, ``files_per_trigger`` at a time, and
+Files are picked up oldest first, all that are there or ``files_per_trigger`` at a time, and
 conformed to the declared schema exactly as batch reads are.
 """
 
@@ -16,7 +16,7 @@ def read_event_stream(
     spark: SparkSession,
     path: str,
     kind: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     receiver_spelling: str = "reciever_id",
 ) -> DataFrame:
     """A streaming frame of ``kind`` ``'feed'`` or ``'messages'`` events landing under ``path``."""
@@ -28,7 +28,10 @@ def read_event_stream(
         )
     else:
         raise ValueError(f"unknown event kind {kind!r}; use 'feed' or 'messages'")
-    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    raw = reader.parquet(path)
     if receiver_spelling in raw.columns and receiver_spelling != "receiver_id":
         raw = raw.withColumnRenamed(receiver_spelling, "receiver_id")
     return conform(raw, FEED_SCHEMA if kind == "feed" else MESSAGE_SCHEMA)

@@ -1,14 +1,13 @@
-"""Running counters for the current day from the feed stream.
+"""Running counters for each day from the feed stream.
 
-One streaming aggregation per UTC day in update mode: every micro-batch emits
-the days it touched with their running totals.  Distinct users and posts are
-HyperLogLog estimates from Apache DataSketches with 2^14 buckets (relative
-standard error about 0.8%, exact for small counts).  Each day's state is one
-compact binary sketch per column, so the state does not grow with the
-audience and the aggregation stays in generated code.
+Every micro-batch stores what it adds to each day: counts, and Apache DataSketches HyperLogLog sketches
+of users and posts with 2^14 buckets (relative standard error about 0.8%, exact for small
+counts).  These merge, so a day's counters are the union of its stored parts, and no state
+grows with the audience.  Parts lie under their batch id and are overwritten if a micro-batch is
+repeated.
 
-Each micro-batch is stored under its batch id (overwritten on replay); the
-current value of a day is the row from the latest batch that touched it.
+A row that arrives after its day has closed is dropped: once the greatest time seen is
+``lateness`` past the day's end (see :mod:`pulseboard.streaming.arrival`).
 """
 
 from __future__ import annotations
@@ -18,57 +17,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseboard.functions.columns import ratio
-from pulseboard.streaming.buckets import start_with_state_partitions
+from pulseboard.streaming.arrival import greatest_times, in_time
 
+COUNTS = ["events", "views", "likes"]
+SKETCHES = {"users": "user_id", "posts": "post_id"}
 
-def day_counters(events: DataFrame, lateness: str = "1 day", lg_k: int = 14) -> DataFrame:
-    """Streaming per-day events, views, likes, estimated users and posts, and CTR."""
-    return (
-        events.withWatermark("time", lateness)
-        .groupBy(F.window("time", "1 day"))
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("action") == "view").alias("views"),
-            F.count_if(F.col("action") == "like").alias("likes"),
-            F.hll_sketch_agg("user_id", lg_k).alias("_users"),
-            F.hll_sketch_agg("post_id", lg_k).alias("_posts"),
-        )
-        .select(
-            F.to_date("window.start").alias("day"),
-            "events",
-            "views",
-            "likes",
-            F.hll_sketch_estimate("_users").alias("users"),
-            F.hll_sketch_estimate("_posts").alias("posts"),
-            ratio("likes", "views").alias("ctr"),
-        )
+
+def day_parts(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per day: events, views, likes, and sketches of users and posts."""
+    return events.groupBy(F.to_date("time").alias("day")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("action") == "view").alias("views"),
+        F.count_if(F.col("action") == "like").alias("likes"),
+        *[F.hll_sketch_agg(source, lg_k).alias(name) for name, source in SKETCHES.items()],
     )
 
 
 def start_today_stream(
-    events: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    lateness: str = "1 day",
-    available_now: bool = True,
-    state_partitions: int | None = None,
+    events: DataFrame, out_path: str, checkpoint: str, lateness: str = "1 day", available_now: bool = True
 ) -> StreamingQuery:
+    """Start the day counters; the greatest time seen lies in ``<checkpoint>-state``."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+        before, _ = greatest_times(batch, f"{checkpoint.rstrip('/')}-state", batch_id)
+        day_end = F.date_trunc("day", "time") + F.expr("INTERVAL 1 DAY") - F.expr("INTERVAL 0.000001 SECONDS")
+        parts = day_parts(in_time(batch, before, lateness, due=day_end))
+        parts.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
 
-    writer = (
-        day_counters(events, lateness)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return start_with_state_partitions(writer, events.sparkSession, state_partitions)
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_today(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest counters of each day."""
+    """The counters of each day so far: events, views, likes, estimated users and posts, and CTR."""
     stored = spark.read.option("basePath", out_path).parquet(f"{out_path.rstrip('/')}/batch_id=*")
-    cols = ["events", "views", "likes", "users", "posts", "ctr"]
-    latest = stored.groupBy("day").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_c"))
-    return latest.select("day", *[F.col(f"_c.{c}").alias(c) for c in cols])
+    days = stored.groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in COUNTS],
+        *[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in SKETCHES],
+    )
+    return days.select("day", *COUNTS, *SKETCHES, ratio("likes", "views").alias("ctr"))

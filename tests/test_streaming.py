@@ -53,7 +53,7 @@ def expected_buckets(spark, events, drop_late):
 def run_buckets(spark, scratch, events, lateness, stop_after=None):
     landing = f"{scratch}/landing"
     land(events, landing, SLICES)
-    stream = read_event_stream(spark, f"{landing}/slice=*", "feed")
+    stream = read_event_stream(spark, f"{landing}/slice=*", "feed", files_per_trigger=1)
     out, ck = f"{scratch}/out", f"{scratch}/ck"
     if stop_after is not None:
         # A first run that stops early, as after a failure; the rerun resumes from the checkpoint.
@@ -98,7 +98,7 @@ def test_today_counters(spark, scratch):
     events = feed_events(spark).filter(F.col("user_id") != 7)
     landing = f"{scratch}/landing"
     land(events, landing, SLICES)
-    q = stream_today.start_today_stream(read_event_stream(spark, f"{landing}/slice=*", "feed"), f"{scratch}/out", f"{scratch}/ck")
+    q = stream_today.start_today_stream(read_event_stream(spark, f"{landing}/slice=*", "feed", files_per_trigger=1), f"{scratch}/out", f"{scratch}/ck")
     q.awaitTermination()
     got = stream_today.read_today(spark, f"{scratch}/out").collect()
     assert len(got) == 1
@@ -122,7 +122,7 @@ def test_alert_stream_records_live_alerts_once(spark, scratch):
     land(events, landing, [(at(0, 15 * i), at(0, 15 * (i + 1))) for i in range(12)] + [(at(0, 180), at(2, 0))])
     info = spark.createDataFrame([("feed", m, m.title(), "https://dash.invalid/feed") for m in ("users", "views", "likes")],
                                  "service string, metric string, title string, dashboard_url string")
-    stream = read_event_stream(spark, f"{landing}/slice=*", "feed")
+    stream = read_event_stream(spark, f"{landing}/slice=*", "feed", files_per_trigger=1)
     q = stream_alerts.start_alert_stream(spark, stream, "feed", info, f"{scratch}/alerts", f"{scratch}/ck")
     q.awaitTermination()
     got = stream_alerts.read_alerts(spark, f"{scratch}/alerts").collect()
