@@ -18,16 +18,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread_for_expansion(df: DataFrame, factor: int, rows_per_task: int = 2_000_000) -> DataFrame:
+def spread_for_expansion(df: DataFrame, factor: int, rows_per_task: int = 2_000_000, waves: int = 8) -> DataFrame:
     """Spread ``df`` over enough partitions before each row is expanded ``factor`` times.
 
     Adaptive execution sizes partitions by the bytes before an ``explode``, so a
     small per-user table can end up in one partition and its replicate
-    expansion in one task.  Counting the rows and repartitioning to
-    ``rows * factor / rows_per_task`` partitions (at least the default
-    parallelism) keeps every task's share of the expanded rows bounded.
+    expansion in one task.  Rows are counted and spread so that a task makes about
+    ``rows_per_task`` rows, in at least one and at most ``waves`` tasks per core of the
+    cluster: expanded rows are aggregated as they are made, so larger tasks need no more
+    memory, while more tasks would each shuffle their own partial results.
     """
-    rows = df.count()
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    parts = max(parallelism, -(-rows * factor // rows_per_task))
-    return df.repartition(parts)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = -(-df.count() * factor // rows_per_task)
+    return df.repartition(min(max(cores, wanted), waves * cores))

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pulseboard.plans.dashboards import stack_dimensions
 from pulseboard.plans.kpis import as_date
 from pulseboard.plans.profiles import labelled_profiles
-from pulseboard.sources.sinks import ensure_table, replace_partitions
+from pulseboard.sources.sinks import ensure_table, replace_days
 from pulseboard.sources.tables import on_days
 
 PROFILE_KEYS = ["gender", "age", "os"]
@@ -114,11 +114,23 @@ def dimension_report(activity: DataFrame, dims=REPORT_DIMENSIONS) -> DataFrame:
     )
 
 
-def report_rows(feed: DataFrame, messages: DataFrame, first, last=None) -> DataFrame:
-    """Report rows for every day in ``[first, last]`` (one day when ``last`` is omitted)."""
+def report_rows(
+    feed: DataFrame,
+    messages: DataFrame,
+    first,
+    last=None,
+    feed_profiles: DataFrame | None = None,
+    message_profiles: DataFrame | None = None,
+) -> DataFrame:
+    """Report rows for every day in ``[first, last]`` (one day when ``last`` is omitted).
+
+    Profiles are derived from the whole history of each table unless a stored snapshot of its
+    :func:`~pulseboard.plans.profiles.labelled_profiles` is given; with both, only the
+    requested days' events are read.
+    """
     activity = user_daily_activity(
-        feed_user_daily(feed, first, last),
-        message_user_daily(messages, first, last, how="inner"),
+        feed_user_daily(feed, first, last, feed_profiles),
+        message_user_daily(messages, first, last, how="inner", profiles=message_profiles),
     )
     return dimension_report(activity).select(*REPORT_SCHEMA.fieldNames())
 
@@ -130,16 +142,18 @@ def run_dimension_report(
     first,
     last=None,
     target: str = "",
+    feed_profiles: DataFrame | None = None,
+    message_profiles: DataFrame | None = None,
 ) -> DataFrame:
     """Compute the days ``[first, last]`` and replace exactly those partitions of ``target``.
 
     Creating the table if absent and overwriting partitions dynamically makes a
     rerun, or a restart of a stopped backfill, produce the same table; days
-    outside the range are untouched.  Returns the stored rows of the range.
+    outside the range are untouched, and a day that no longer has rows becomes empty.
+    Returns the stored rows of the range.  Profile snapshots are used as in :func:`report_rows`.
     """
     ensure_table(spark, target, REPORT_SCHEMA, "event_date")
-    rows = report_rows(feed, messages, first, last)
-    replace_partitions(rows, target, "event_date")
     lo, hi = as_date(first), as_date(last or first)
+    replace_days(report_rows(feed, messages, first, last, feed_profiles, message_profiles), target, "event_date", lo, hi)
     stored = spark.read.schema(REPORT_SCHEMA).parquet(target)
     return stored.filter(F.col("event_date").between(F.lit(lo), F.lit(hi))).select(*REPORT_SCHEMA.fieldNames())

@@ -235,7 +235,7 @@ def aa_resample(
     smaller group.  A group of at most ``k`` users is drawn whole in every
     replicate, so its moments are computed once.  For larger groups only draws
     below a threshold that keeps ``k`` plus ``sigmas`` standard deviations in
-    expectation are ranked; any replicate left with fewer than ``k`` candidates
+    expectation are ranked; any replicate left with fewer than ``k`` candidates, or none,
     is redrawn from all its users, so the result is exact.
     """
     # One row per user; materialized once so the replicate expansion below starts
@@ -270,15 +270,17 @@ def aa_resample(
     # Per-replicate moments are tiny (groups x replicates rows); materializing
     # them lets the exactness check run without recomputing the draws.
     picked_m = moments(picked, ["experiment", "role", "replicate"]).checkpoint(eager=True)
-    short = picked_m.filter(F.col("n") < k).select("experiment", "role", "replicate")
+    keys = ["experiment", "role", "replicate"]
+    every = sizes.filter(F.col("_n") > k).select("experiment", "role", rep)
+    short = every.join(picked_m, keys, "left").filter(F.coalesce("n", F.lit(0)) < k).select(*keys)
     n_short = short.count()
     if n_short == 0:
         big_m = picked_m
     else:
-        keys = F.broadcast(short) if n_short <= 100_000 else short
-        redraw = draws.join(keys, ["experiment", "role", "replicate"], "left_semi").withColumn("_rk", order)
-        redraw_m = moments(redraw.filter(F.col("_rk") <= k), ["experiment", "role", "replicate"])
-        big_m = picked_m.join(short, ["experiment", "role", "replicate"], "left_anti").unionByName(redraw_m)
+        again = F.broadcast(short) if n_short <= 100_000 else short
+        redraw = draws.join(again, keys, "left_semi").withColumn("_rk", order)
+        redraw_m = moments(redraw.filter(F.col("_rk") <= k), keys)
+        big_m = picked_m.join(short, keys, "left_anti").unionByName(redraw_m)
 
     allm = whole.select("experiment", "role", "replicate", "n", "s1", "s2").unionByName(big_m)
     per_rep = allm.groupBy("experiment", "replicate").agg(

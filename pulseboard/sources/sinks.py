@@ -11,6 +11,7 @@ its key is not already stored, so reruns and replays never send twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -87,6 +88,22 @@ def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
+def replace_days(rows: DataFrame, path: str, day_column: str, first: dt.date, last: dt.date) -> None:
+    """Write ``rows`` as the table's days ``first`` to ``last``; a stored day without new rows is left empty.
+
+    ``rows`` are few (a report's), and are stored once because they are read twice.
+    """
+    spark = rows.sparkSession
+    rows = rows.checkpoint(eager=True)
+    replace_partitions(rows, path, day_column)
+    filled = {r[0] for r in rows.select(day_column).distinct().collect()}
+    for n in range((last - first).days + 1):
+        day = first + dt.timedelta(days=n)
+        folder = f"{path.rstrip('/')}/{day_column}={day}"
+        if day not in filled and path_exists(spark, folder):
+            rows.limit(0).drop(day_column).write.mode("overwrite").parquet(folder)
+
+
 def append_outbox(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
     """Append messages whose key is not yet in the outbox; return what was added.
 

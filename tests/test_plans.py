@@ -316,11 +316,14 @@ def test_aa_resample_matches_brute_force(spark):
         assert got[rep].t == pytest.approx(t)
 
 
-def test_aa_resample_tight_margin_still_exact(spark):
-    # A margin of zero leaves some replicates short of k candidates; they are redrawn from all users.
+@pytest.mark.parametrize("sigmas", [0.0, -9.0])
+def test_aa_resample_tight_margin_still_exact(spark, sigmas):
+    # Without a margin some replicates have too few candidates, with a negative one most have none;
+    # these are redrawn from all users.
     users = built_users(spark, 60, 60)
     loose = sorted(experiments.aa_resample(users, replicates=20, k=15, seed=1).collect())
-    tight = sorted(experiments.aa_resample(users, replicates=20, k=15, seed=1, sigmas=0.0).collect())
+    tight = sorted(experiments.aa_resample(users, replicates=20, k=15, seed=1, sigmas=sigmas).collect())
+    assert len(loose) == len(tight) == 20
     for x, y in zip(loose, tight):
         assert (x.replicate, x.n_control, x.n_treatment) == (y.replicate, 15, 15)
         assert x.t == pytest.approx(y.t)
