@@ -30,8 +30,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-HELD_WORDS = 350_000
-SLICE_BYTES = 4 << 20
+HELD_WORDS = 200_000
+SLICE_BYTES = 1 << 20
 NEVER = 1 << 40
 LONG_WORD = 100
 #: How the vocabulary's pre-tokeniser splits words, for texts below U+0250.
