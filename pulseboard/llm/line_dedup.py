@@ -1,7 +1,11 @@
 """Delete runs of lines that an earlier place in the corpus already has.
 
-Winnowing: of every window of ``MIN_LINES`` consecutive lines, the smaller hash of its two
-overlapping line pairs is its fingerprint, so any two equal runs of that many lines are
+A run counts from three lines or ``MIN_WORDS`` words on, so one long line is a run, while
+short common lines stay.  It is covered by windows: single lines and pairs with enough words, and
+else three lines.
+
+Winnowing: of every window of three consecutive lines, the smaller hash of its two
+overlapping line pairs is its fingerprint, and a shorter window is its own, so any two equal windows are
 guaranteed to select the same fingerprint.  Fingerprints are few and are counted first.  Where one
 occurs more than once, its positions are joined, and each match is extended line by line to
 both sides of the fingerprint, to all windows that hold it.  A window that
@@ -17,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_LINES = 3
+MIN_WORDS = 50
 
 
 def _lines(text: Column) -> Column:
@@ -25,23 +29,41 @@ def _lines(text: Column) -> Column:
 
 
 def line_windows(documents: DataFrame) -> DataFrame:
-    """(doc_id, at, first, last, fingerprint, content) for each window of ``MIN_LINES`` filled lines.
+    """(doc_id, at, size, first, last, fingerprint, content) for each window of filled lines that makes a run.
 
-    ``at`` counts filled lines; ``first`` and ``last`` are line numbers in the text.
+    ``at`` and ``size`` count filled lines; ``first`` and ``last`` are line numbers in the text.
+    Windows whose lines all lie in shorter ones are left out, as those have the same copies and more.
     """
     lines = F.transform(_lines(F.col("text")), lambda x, i: F.struct(i.alias("line"), F.trim(x).alias("text")))
-    filled = F.transform(F.filter(lines, lambda x: x["text"] != ""), lambda x: F.struct(x["line"].alias("line"), F.xxhash64(x["text"]).alias("hash")))
-    rows = documents.select("doc_id", filled.alias("lines")).filter(F.size("lines") >= MIN_LINES)
-    a, b, c = (F.expr(f"lines[at + {j}]") for j in range(MIN_LINES))
-    windows = rows.select("doc_id", "lines", F.explode(F.sequence(F.lit(0), F.size("lines") - MIN_LINES)).alias("at"))
-    return windows.select(
-        "doc_id",
-        "at",
-        a["line"].alias("first"),
-        c["line"].alias("last"),
-        F.least(F.xxhash64(a["hash"], b["hash"]), F.xxhash64(b["hash"], c["hash"])).alias("fingerprint"),
-        F.xxhash64(a["hash"], b["hash"], c["hash"]).alias("content"),
+    filled = F.transform(
+        F.filter(lines, lambda x: x["text"] != ""),
+        lambda x: F.struct(x["line"].alias("line"), F.xxhash64(x["text"]).alias("hash"), F.size(F.split(x["text"], r"\s+")).alias("words")),
+    )
+    rows = documents.select("doc_id", filled.alias("lines"))
+    following = F.arrays_zip("lines", F.slice("lines", 2, F.size("lines")), F.slice("lines", 3, F.size("lines")))
+    places = rows.select("doc_id", F.posexplode(following).alias("at", "next")).select("doc_id", "at", "next.*").toDF("doc_id", "at", "a", "b", "c")
+    a, b, c = F.col("a"), F.col("b"), F.col("c")
+
+    def window(*of: Column, fingerprint: Column | None = None) -> Column:
+        content = F.xxhash64(*(x["hash"] for x in of))
+        return F.struct(
+            F.lit(len(of)).alias("size"),
+            a["line"].alias("first"),
+            of[-1]["line"].alias("last"),
+            (content if fingerprint is None else fingerprint).alias("fingerprint"),
+            content.alias("content"),
+        )
+
+    def enough(*of: Column) -> Column:
+        return sum((x["words"] for x in of[1:]), of[0]["words"]) >= MIN_WORDS
+
+    pairs = F.least(F.xxhash64(a["hash"], b["hash"]), F.xxhash64(b["hash"], c["hash"]))
+    windows = F.array(
+        F.when(enough(a), window(a)),
+        F.when(enough(a, b) & ~(enough(a) & enough(b)), window(a, b)),
+        F.when(c.isNotNull() & ~(enough(a, b) & enough(b, c)), window(a, b, c, fingerprint=pairs)),
     )
+    return places.select("doc_id", "at", F.inline(F.array_compact(windows)))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -52,7 +74,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "at")
     earliest = matches.groupBy("content").agg(F.min(place).alias("source"), F.max(place).alias("final")).filter("source < final")
     later = matches.join(earliest, "content").filter(
-        (F.col("doc_id") > F.col("source.doc_id")) | (F.col("at") >= F.col("source.at") + MIN_LINES)
+        (F.col("doc_id") > F.col("source.doc_id")) | (F.col("at") >= F.col("source.at") + F.col("size"))
     )
     lines = later.select("doc_id", F.explode(F.sequence("first", "last")).alias("line"))
     return lines.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))

@@ -32,7 +32,7 @@ def sha256(column: Column) -> Column:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the runs of three or more lines that an earlier place already has."""
+    """Documents without the runs of three or more lines, or fifty or more words, that an earlier place already has."""
     left = drop_repeated_lines(table(spark, data_dir, "documents"))
     return left.select("row.doc_id", "n_lines", "n_removed", "text")
 

@@ -124,6 +124,20 @@ def test_later_runs_of_lines_go_and_the_first_stays(spark):
     }
 
 
+def test_long_lines_are_runs_by_their_words(spark):
+    long, half = " ".join(f"w{i}" for i in range(50)), " ".join(f"h{i}" for i in range(30))
+    texts = [
+        (1, f"{long}\nshort\n{half}\n\n{half} too", ""),
+        (2, long, ""),  # one line is all there is
+        (3, f"new\n{long}\nshort\nend", ""),  # the short line belongs to the run
+        (4, f"{half}\n{half} too\nend", ""),  # two lines make up the words
+        (5, f"{half}\nshort", ""),  # too few words
+        (6, f"fresh {long}\nfresh {long}", ""),  # the second repeats the first
+    ]
+    got = {r.row.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(texts, SCHEMA)).collect()}
+    assert got == {1: texts[0][1], 2: "", 3: "new\nend", 4: "end", 5: texts[4][1], 6: f"fresh {long}"}
+
+
 def test_line_dedup_has_no_python_in_its_plan(documents):
     plan = drop_repeated_lines(documents)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
