@@ -51,6 +51,8 @@ DISGUISE = re.compile(
     rf"|(?P<dot>(?<=[a-z0-9]){_DOT}(?=[a-z0-9]))",
     re.IGNORECASE,
 )
+#: Found in every text that ``DISGUISE`` matches in, and much faster to look for.
+HINT = re.compile(rf"[\s\[({{<](?:at|@|dot|\.)[\s\])}}>]|\b{_WORD}\b", re.IGNORECASE)
 SPELLED = re.compile(rf"{_WORD}|plus", re.IGNORECASE)
 
 
@@ -110,9 +112,6 @@ class Rewritten(NamedTuple):
 def rewrite(text: str) -> Rewritten | None:
     """The text with disguises undone, or None if it has none."""
     clear = text.translate(ALIKE) if not text.isascii() and MAY_BE_ALIKE.search(text) else text
-    lower = clear.lower()
-    spelled = "dot" in lower or "(.)" in lower or "[.]" in lower or "(at)" in lower or "[at]" in lower
-    spelled = spelled or sum(w in lower for w in DIGIT_WORDS) > 1 or any(f"{w} {w}" in lower for w in DIGIT_WORDS)
     parts, at, source, done, size = [], [], [], 0, 0
 
     def add(part: str, start: int, end: int, copied: bool) -> None:
@@ -123,7 +122,7 @@ def rewrite(text: str) -> Rewritten | None:
             source.append((start, end, copied))
             size += len(part)
 
-    for match in DISGUISE.finditer(clear) if spelled else ():
+    for match in DISGUISE.finditer(clear) if HINT.search(clear) else ():
         add(clear[done : match.start()], done, match.start(), True)
         done = match.end()
         if match["digits"]:

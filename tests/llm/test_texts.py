@@ -203,6 +203,10 @@ FINDS = [
     ("card 4111 1111 1111 1111, not 4111 1111 1111 1112", [("card", "4111 1111 1111 1111", True)]),
     ("call +49 (0)30 1234567.", [("phone", "+49 (0)30 1234567", True)]),
     ("é john (at) example dot com", [("email", "john (at) example dot com", False)]),
+    ("jane at example.com", [("email", "jane at example.com", False)]),
+    ("jane {at} example.com", [("email", "jane {at} example.com", False)]),
+    ("jane ( at ) example.com", [("email", "jane ( at ) example.com", False)]),
+    ("jane (@) example.com", [("email", "jane (@) example.com", False)]),
     ("plus four nine one seven two three four five six seven", [("phone", "plus four nine one seven two three four five six seven", False)]),
     ("４１１１１１１１１１１１１１１１", [("card", "４１１１１１１１１１１１１１１１", False)]),
     ("the cat sat at the dot end of one line", []),
