@@ -7,6 +7,10 @@ like ``name (at) host dot org`` into the characters they stand for.  What is det
 the rewritten text is mapped back to positions in the original.  A disguised find that
 touches a plain one of its kind is that one again and is left out.
 
+Spelled digits are rewritten twice: first only in long runs, then wherever they stand, also next to
+digits and dots.  A number word that merely follows an identifier would spoil it in the second text, so what the
+first one shows counts before.
+
 Positions count code points; ends are exclusive.
 """
 
@@ -46,14 +50,15 @@ _DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}|\s{{1,3}}dot\s{{1,3}})"
 #: Without brackets, "at" and "dot" are common words; they make an address only before one of these endings.
 _ENDING = "(?:com|org|net|edu|gov|info|biz|dev|app|io|co|me|eu|uk|de|fr|es|it|nl|ch|at|pl|us|ca|au|jp|cn|in|br|ru)"
 DISGUISE = re.compile(
-    rf"(?P<digits>\b(?:plus[\s,-]{{1,3}})?{_WORD}(?:[\s,-]{{1,3}}{_WORD}){{6,}}\b)"
+    rf"(?P<digits>\b(?:plus[\s,-]{{1,3}}(?=[0-9])|(?:plus[\s,-]{{1,3}})?{_WORD}(?:[\s,-]{{1,3}}{_WORD})*\b))"
     rf"|(?P<at>(?<=[a-z0-9])(?:{_OPEN}(?:at|@){_CLOSE}|\s{{1,3}}at\s{{1,3}}(?=(?:[a-z0-9-]{{1,63}}(?:{_DOT}|\.)){{1,4}}{_ENDING}\b))(?=[a-z0-9]))"
     rf"|(?P<dot>(?<=[a-z0-9]){_DOT}(?=[a-z0-9]))",
     re.IGNORECASE,
 )
 #: Found in every text that ``DISGUISE`` matches in, and much faster to look for.
-HINT = re.compile(rf"[\s\[({{<](?:at|@|dot|\.)[\s\])}}>]|\b{_WORD}\b", re.IGNORECASE)
+HINT = re.compile(rf"[\s\[({{<](?:at|@|dot|\.)[\s\])}}>]|\b(?:{_WORD}\b|plus[\s,-]{{1,3}}[0-9])", re.IGNORECASE)
 SPELLED = re.compile(rf"{_WORD}|plus", re.IGNORECASE)
+LONG_RUN = 7
 
 
 class Span(NamedTuple):
@@ -109,9 +114,8 @@ class Rewritten(NamedTuple):
         return begin, stop_begin + end - self.at[last] if copied else stop
 
 
-def rewrite(text: str) -> Rewritten | None:
-    """The text with disguises undone, or None if it has none."""
-    clear = text.translate(ALIKE) if not text.isascii() and MAY_BE_ALIKE.search(text) else text
+def _undo(clear: str, disguises: list[tuple[re.Match, list[re.Match]]]) -> Rewritten:
+    """``clear`` with each disguise replaced: by the digits of its words, or else by the sign it stands for."""
     parts, at, source, done, size = [], [], [], 0, 0
 
     def add(part: str, start: int, end: int, copied: bool) -> None:
@@ -122,30 +126,40 @@ def rewrite(text: str) -> Rewritten | None:
             source.append((start, end, copied))
             size += len(part)
 
-    for match in DISGUISE.finditer(clear) if HINT.search(clear) else ():
+    for match, words in disguises:
         add(clear[done : match.start()], done, match.start(), True)
         done = match.end()
-        if match["digits"]:
-            for word in SPELLED.finditer(clear, match.start(), match.end()):
-                add(DIGIT_WORDS.get(word[0].lower(), "+"), word.start(), word.end(), False)
-        else:
+        for word in words:
+            add(DIGIT_WORDS.get(word[0].casefold(), "+"), word.start(), word.end(), False)
+        if not words:
             add("@" if match["at"] else ".", match.start(), match.end(), False)
-    if clear == text and not done:
-        return None
     add(clear[done:], done, len(clear), True)
     return Rewritten("".join(parts), at, source)
 
 
+def rewrite(text: str) -> Iterator[Rewritten]:
+    """The text with disguises undone, if it has any: with long runs of digit words, then with all of them."""
+    clear = text.translate(ALIKE) if not text.isascii() and MAY_BE_ALIKE.search(text) else text
+    disguises = []
+    if HINT.search(clear):
+        for match in DISGUISE.finditer(clear):
+            disguises.append((match, [*SPELLED.finditer(clear, match.start(), match.end())] if match["digits"] else []))
+    sure = [(m, words) for m, words in disguises if not words or sum(w[0].casefold() != "plus" for w in words) >= LONG_RUN]
+    if clear != text or sure:
+        yield _undo(clear, sure)
+    if len(sure) < len(disguises):
+        yield _undo(clear, disguises)
+
+
 def private_spans(text: str | None) -> list[tuple[Span, bool]]:
     """All identifiers by start and kind, each with whether it stands there plainly."""
     text = text or ""
-    plain = plain_spans(text)
-    found = [(span, True) for span in plain]
-    if (rewritten := rewrite(text)) is not None:
-        ends = {kind: [(s.end, s.start) for s in plain if s.kind == kind] for kind in range(len(KINDS))}
+    found = [(span, True) for span in plain_spans(text)]
+    for rewritten in rewrite(text):
+        ends = {kind: [(s.end, s.start) for s, _ in found if s.kind == kind] for kind in range(len(KINDS))}
         for span in plain_spans(rewritten.text):
             start, end = rewritten.origin(span.start, span.end)
-            after = bisect_right(ends[span.kind], (start, end))  # the first plain one that ends behind the start
+            after = bisect_right(ends[span.kind], (start, end))  # the first known one that ends behind the start
             if after == len(ends[span.kind]) or ends[span.kind][after][1] >= end:
                 found.append((Span(start, end, span.kind), False))
         found.sort(key=lambda f: (f[0].start, f[0].kind))

@@ -208,6 +208,13 @@ FINDS = [
     ("jane ( at ) example.com", [("email", "jane ( at ) example.com", False)]),
     ("jane (@) example.com", [("email", "jane (@) example.com", False)]),
     ("plus four nine one seven two three four five six seven", [("phone", "plus four nine one seven two three four five six seven", False)]),
+    ("at one nine two dot one six eight dot one dot one now", [("ip", "one nine two dot one six eight dot one dot one", False)]),
+    ("192 dot one six eight.1 (dot) one", [("ip", "192 dot one six eight.1 (dot) one", False)]),
+    ("+1 415 555 one two three four", [("phone", "+1 415 555 one two three four", False)]),
+    ("plus 1 415 555 1234", [("phone", "plus 1 415 555 1234", False)]),
+    ("4111 1111 one one one one 1111", [("card", "4111 1111 one one one one 1111", False)]),
+    ("４１１１１１１１１１１１１１１１ one day", [("card", "４１１１１１１１１１１１１１１１", False)]),
+    ("one of 12 cats, two dot points and 3 plus 4", []),
     ("４１１１１１１１１１１１１１１１", [("card", "４１１１１１１１１１１１１１１１", False)]),
     ("the cat sat at the dot end of one line", []),
     ("a@b@c.de", [("email", "b@c.de", True)]),
