@@ -6,6 +6,12 @@ so only starts that share an anchor and a distance can match.  A count-min sketc
 the anchors that may occur twice; only the text around these is sent on, to one group per
 anchor.  Within a task, equal stretches are sent once and the others marked as repeats.
 
+A notice that many documents hold between different texts would send all of them to one group.  Anchors
+with more than ``CROWD`` different stretches are therefore counted first and split: the starts are cut
+into blocks by their distance, and all bytes that the strings of a block have in common become part of the
+anchor.  Equal strings still meet.  Blocks get narrower until no anchor is crowded; at one start a
+block, the anchor is the whole string.
+
 In a group, the suffixes at each distance are mergesorted.  Two suffixes are compared by their
 common extension, found by binary search over prefix polynomial hashes, so a comparison
 takes a logarithmic number of steps.  Neighbours that agree on the whole length are compared
@@ -34,6 +40,7 @@ INVERSE = pow(BASE, -1, 1 << 64)
 POSITION_BITS = 28
 HELD_BYTES = 64 << 20
 GROUP_BYTES = 8 << 20
+CROWD = 4000
 FOUND = "doc_id long, at long, count long"
 
 
@@ -81,6 +88,24 @@ def anchored_starts(part: TextSlice, length: int) -> tuple[np.ndarray, np.ndarra
     return np.stack([text[first], first, last, anchors[first]]), grams[anchors[first]]
 
 
+def split_runs(part: TextSlice, runs: np.ndarray, keys: np.ndarray, crowded: np.ndarray, width: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of crowded anchors cut into blocks of ``width`` distances, under anchors made longer; others stay."""
+    split = np.isin(keys, crowded)
+    if not split.any():
+        return runs, keys
+    text, first, last, anchor = runs[:, split]
+    far, near = (anchor - first) // width, (anchor - last) // width
+    n = far - near + 1
+    row = np.repeat(np.arange(len(n)), n)
+    block = far[row] - (np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n))
+    closest = anchor[row] - block * width
+    farthest = closest - width + 1
+    common = PrefixHashes(part.data).of(closest, length - width + 1)
+    pieces = np.stack([text[row], np.maximum(first[row], farthest), np.minimum(last[row], closest), anchor[row]])
+    longer = mix(keys[split][row] + mix(common + block.astype(U64)))
+    return np.concatenate([runs[:, ~split], pieces], axis=1), np.concatenate([keys[~split], longer])
+
+
 def sort_suffixes(data: np.ndarray, suffixes: np.ndarray, segments: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Mergesort the suffixes of each segment by their first ``length`` bytes.
 
@@ -190,17 +215,43 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
     return counts[inverse] > 1
 
 
-def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, runs): runs of starts of strings that start elsewhere too, packed as in ``passage_dedup``."""
+def stretches_by_anchor(documents: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
+    """The text around anchors that may occur twice, with the group in which each anchor's stretches meet."""
     texts = documents.select("doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    splits: list[tuple[np.ndarray, int]] = []
+
+    def anchored(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        runs, keys = anchored_starts(part, length)
+        for crowded, width in splits:
+            runs, keys = split_runs(part, runs, keys, crowded, width, length)
+        return runs, keys
 
     def keys_of(column: pa.Array) -> Iterator[np.ndarray]:
         for part in text_slices(column):
-            yield anchored_starts(part, length)[1]
+            yield anchored(part)[1]
 
-    sketch = repeated_keys(texts.select("text"), keys_of, 4 * size // length)
-    groups = 1 + size // GROUP_BYTES
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column("text")):
+                runs, keys = anchored(part)
+                pick = np.flatnonzero(maybe_repeated(sketch.value, keys))
+                _, first, last, anchor = runs[:, pick]
+                content = mix(PrefixHashes(part.data).of(first, last - first + length) + (anchor - first).astype(U64))
+                yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (keys[pick], content)], ["key", "content"])
+
+    expected, sent_bytes = 4 * size // length, size
+    sketch = repeated_keys(texts.select("text"), keys_of, expected)
+    for width in sorted({max(1, length * 3 // 20), max(1, length // 50), 1}, reverse=True):
+        counts = texts.select("text").mapInArrow(different, "key long, content long").distinct().groupBy("key").count()
+        crowded = counts.filter(F.col("count") > crowd).toPandas()
+        if crowded.empty:
+            break
+        splits.append((crowded["key"].to_numpy().view(U64), width))
+        pieces = int(crowded["count"].sum()) * (length // width)
+        expected, sent_bytes = expected + pieces, sent_bytes + pieces * (length + width)
+        sketch = repeated_keys(texts.select("text"), keys_of, expected)
+    groups = 1 + sent_bytes // GROUP_BYTES
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: dict[tuple[int, int, bytes], int] = {}
@@ -216,7 +267,7 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id").fill_null(int(LAST)).to_pylist()
             for part in text_slices(batch.column("text")):
-                runs, hashes = anchored_starts(part, length)
+                runs, hashes = anchored(part)
                 pick = np.flatnonzero(maybe_repeated(sketch.value, hashes))
                 data = part.data.tobytes()
                 for (text, first, last, anchor), key in zip(runs[:, pick].T.tolist(), hashes[pick].view(np.int64).tolist()):
@@ -225,6 +276,9 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                     same = sent.setdefault((key, anchor - first, stretch), len(rows))
                     if same != len(rows):
                         rows[same][5] = True
+                        if rows[-1][6] is None and rows[-1][1] == row[1] and rows[-1][2] + rows[-1][3] == row[2]:
+                            rows[-1][3] += row[3]
+                            continue
                         row[0], row[5], row[6] = hash((row[1], row[2])), True, None
                     else:
                         held += len(stretch)
@@ -235,18 +289,23 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         yield from flush()
 
     schema = "key long, doc_id long, at long, count long, before long, known boolean, stretch binary"
-    rows = texts.mapInArrow(stretches, schema).withColumn("group", F.pmod("key", F.lit(groups)))
+    return texts.mapInArrow(stretches, schema).withColumn("group", F.pmod("key", F.lit(groups)))
+
+
+def repeated_strings(documents: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
+    """(doc_id, runs): runs of starts of strings that start elsewhere too, packed as in ``passage_dedup``."""
+    rows = stretches_by_anchor(documents, length, crowd)
     found = rows.groupBy("group").applyInArrow(lambda table: _repeats_in_group(table, length), FOUND)
     run = F.shiftleft("at", 31) + F.col("count")
     return found.groupBy(F.nullif("doc_id", F.lit(int(LAST))).alias("doc_id")).agg(F.collect_list(run).alias("runs"))
 
 
-def drop_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def drop_repeated_strings(documents: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """Every document's bytes without those that a repeated string covers.
 
     Returns doc_id, n_bytes, n_removed, n_spans (stretches removed) and kept (the bytes left, joined).
     """
-    runs = repeated_strings(documents, length).withColumnRenamed("doc_id", "_id")
+    runs = repeated_strings(documents, length, crowd).withColumnRenamed("doc_id", "_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,7 +17,7 @@ from pulseboard.llm.near_dedup import near_duplicates
 from pulseboard.llm.packing import fill_window, pack_documents, pack_lengths
 from pulseboard.llm.passage_dedup import drop_repeated_passages
 from pulseboard.llm.private_data import KINDS, find_private_data, private_spans, redact
-from pulseboard.llm.suffix_dedup import drop_repeated_strings
+from pulseboard.llm.suffix_dedup import drop_repeated_strings, stretches_by_anchor
 
 SCHEMA = "doc_id long, text string, n_removed string"  # the last column clashes with a result's name
 
@@ -64,11 +64,12 @@ def test_repeated_passages_match_brute_force(documents, rows):
         assert (got[i].n_words, got[i].n_removed, got[i].kept_text) == (len(words), len(gone), kept)
 
 
-def test_repeated_strings_match_brute_force(spark, rows):
+@pytest.mark.parametrize("crowd", [1, 4000])
+def test_repeated_strings_match_brute_force(spark, rows, crowd):
     size = 50
     texts = {i: (t or "").encode() for i, t, _ in rows}
     seen = Counter(t[k : k + size] for t in texts.values() for k in range(len(t) - size + 1))
-    got = {r.doc_id: r for r in drop_repeated_strings(spark.createDataFrame(rows, SCHEMA), size).collect()}
+    got = {r.doc_id: r for r in drop_repeated_strings(spark.createDataFrame(rows, SCHEMA), size, crowd).collect()}
     for i, text in texts.items():
         gone = np.zeros(len(text) + 2, dtype=bool)
         for k in range(len(text) - size + 1):
@@ -79,6 +80,16 @@ def test_repeated_strings_match_brute_force(spark, rows):
         assert got[i].n_spans == (gone[1:] & ~gone[:-1]).sum()
 
 
+@pytest.mark.parametrize("shared", [30, 48])
+def test_a_common_notice_does_not_fill_one_group(spark, shared):
+    rng = random.Random(3)
+    other = lambda: "".join(rng.choice("abcdefgh") for _ in range(80))
+    notice = "".join(rng.choice("NOTICE") for _ in range(shared))  # shorter than the strings compared
+    texts = spark.createDataFrame([(i, other() + notice + other(), "") for i in range(400)], SCHEMA).repartition(2)
+    sent = stretches_by_anchor(texts, 50, crowd=20).filter("stretch is not null")
+    assert all(r["count"] <= 20 for r in sent.groupBy("key").count().collect())
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_match_all_pairs(documents, rows, size):
     sets = {}
