@@ -4,12 +4,8 @@ A run counts from three lines or ``MIN_WORDS`` words on, so one long line is a r
 short common lines stay.  It is covered by windows: single lines and pairs with enough words, and
 else three lines.
 
-Winnowing: of every window of three consecutive lines, the smaller hash of its two
-overlapping line pairs is its fingerprint, and a shorter window is its own, so any two equal windows are
-guaranteed to select the same fingerprint.  Fingerprints are few and are counted first.  Where one
-occurs more than once, its positions are joined, and each match is extended line by line to
-both sides of the fingerprint, to all windows that hold it.  A window that
-starts earlier elsewhere, by (doc_id, line), is deleted; overlapping windows make up the whole run.
+Windows are grouped by the hash of their lines.  One that starts earlier elsewhere, by (doc_id, line),
+is deleted; overlapping windows make up the whole run.
 
 Blank lines belong to the run around them and are not compared.  White space around a line
 doesn't count.  Everything runs in DataFrame functions; hot lines are aggregated before they are
@@ -29,7 +25,7 @@ def _lines(text: Column) -> Column:
 
 
 def line_windows(documents: DataFrame) -> DataFrame:
-    """(doc_id, at, size, first, last, fingerprint, content) for each window of filled lines that makes a run.
+    """(doc_id, at, size, first, last, content) for each window of filled lines that makes a run.
 
     ``at`` and ``size`` count filled lines; ``first`` and ``last`` are line numbers in the text.
     Windows whose lines all lie in shorter ones are left out, as those have the same copies and more.
@@ -44,24 +40,17 @@ def line_windows(documents: DataFrame) -> DataFrame:
     places = rows.select("doc_id", F.posexplode(following).alias("at", "next")).select("doc_id", "at", "next.*").toDF("doc_id", "at", "a", "b", "c")
     a, b, c = F.col("a"), F.col("b"), F.col("c")
 
-    def window(*of: Column, fingerprint: Column | None = None) -> Column:
-        content = F.xxhash64(*(x["hash"] for x in of))
-        return F.struct(
-            F.lit(len(of)).alias("size"),
-            a["line"].alias("first"),
-            of[-1]["line"].alias("last"),
-            (content if fingerprint is None else fingerprint).alias("fingerprint"),
-            content.alias("content"),
-        )
+    def window(*of: Column) -> Column:
+        content = F.xxhash64(*(x["hash"] for x in of)).alias("content")
+        return F.struct(F.lit(len(of)).alias("size"), a["line"].alias("first"), of[-1]["line"].alias("last"), content)
 
     def enough(*of: Column) -> Column:
         return sum((x["words"] for x in of[1:]), of[0]["words"]) >= MIN_WORDS
 
-    pairs = F.least(F.xxhash64(a["hash"], b["hash"]), F.xxhash64(b["hash"], c["hash"]))
     windows = F.array(
         F.when(enough(a), window(a)),
         F.when(enough(a, b) & ~(enough(a) & enough(b)), window(a, b)),
-        F.when(c.isNotNull() & ~(enough(a, b) & enough(b, c)), window(a, b, c, fingerprint=pairs)),
+        F.when(c.isNotNull() & ~(enough(a, b) & enough(b, c)), window(a, b, c)),
     )
     return places.select("doc_id", "at", F.inline(F.array_compact(windows)))
 
@@ -69,11 +58,9 @@ def line_windows(documents: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, lines): numbers of the lines in later copies of a run."""
     windows = line_windows(documents.filter(F.col("doc_id").isNotNull()))
-    shared = windows.groupBy("fingerprint").agg(F.count("*").alias("places")).filter("places > 1").select("fingerprint")
-    matches = windows.join(shared, "fingerprint", "left_semi")
     place = F.struct("doc_id", "at")
-    earliest = matches.groupBy("content").agg(F.min(place).alias("source"), F.max(place).alias("final")).filter("source < final")
-    later = matches.join(earliest, "content").filter(
+    earliest = windows.groupBy("content").agg(F.min(place).alias("source"), F.max(place).alias("final")).filter("source < final")
+    later = windows.join(earliest, "content").filter(
         (F.col("doc_id") > F.col("source.doc_id")) | (F.col("at") >= F.col("source.at") + F.col("size"))
     )
     lines = later.select("doc_id", F.explode(F.sequence("first", "last")).alias("line"))
