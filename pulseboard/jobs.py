@@ -28,9 +28,22 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulseboard.plans import alerts, audience, buckets, daily_report, dashboards, experiments, kpis, profiles, retention
+from pulseboard.plans import (
+    alerts,
+    audience,
+    buckets,
+    daily_report,
+    dashboards,
+    experiments,
+    exposure,
+    kpis,
+    outages,
+    profiles,
+    retention,
+    standing,
+)
 from pulseboard.sources import conform
-from pulseboard.sources.sinks import work_path
+from pulseboard.sources.sinks import read_outbox, work_path
 from pulseboard.sources.tables import open_tables, table_path, time_between
 
 # ---------------------------------------------------------------- defaults
@@ -180,6 +193,11 @@ def anomaly_alert_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return alerts.alert_drivers(t.feed, t.messages)
+
+
 # ---------------------------------------------------------------- KPI report
 
 
@@ -210,6 +228,21 @@ def daily_kpi_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.run_kpi_report(spark, feed, default_as_of(feed), f"{root}/outbox", f"{root}/kpi_trend")
 
 
+def kpi_report_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the reports of all days, then all of them again, and read back what was stored for each."""
+    feed = open_tables(spark, data_dir).feed
+    root = store_root(spark, data_dir)
+    due = feed.select(F.to_date("time").alias("report_date")).distinct().checkpoint(eager=True)
+    dates = [r["report_date"] for r in due.collect()]  # one per day
+    for _ in range(2):
+        kpis.run_kpi_reports(spark, feed, dates, f"{root}/outbox", f"{root}/kpi_trend")
+    return kpis.sent_reports(read_outbox(spark, f"{root}/outbox"), due)
+
+
+def report_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.report_restatement(open_tables(spark, data_dir).feed)
+
+
 # ---------------------------------------------------------------- dashboards
 
 
@@ -300,18 +333,28 @@ def user_daily_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_dimension_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
-    d = last_event_day(t.feed)
-    target = f"{store_root(spark, data_dir)}/dimension_report"
-    return daily_report.run_dimension_report(spark, t.feed, t.messages, d, d, target)
+    return profiles.update_profile_snapshot(spark, t.feed, t.messages, f"{store_root(spark, data_dir)}/profiles")
 
 
-def dimension_report_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _dimension_report(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The report of some days, with profiles from the stored snapshot, which takes in new arrivals first."""
     t = open_tables(spark, data_dir)
-    first, last = first_event_day(t.feed), last_event_day(t.feed)
+    snapshot = profile_snapshot_job(spark, data_dir)
+    feed_profiles, message_profiles = (profiles.snapshot_profiles(snapshot, s) for s in ("feed", "messenger"))
     target = f"{store_root(spark, data_dir)}/dimension_report"
-    return daily_report.run_dimension_report(spark, t.feed, t.messages, first, last, target)
+    return daily_report.run_dimension_report(spark, t.feed, t.messages, first, last, target, feed_profiles, message_profiles)
+
+
+def daily_dimension_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = last_event_day(open_tables(spark, data_dir).feed)
+    return _dimension_report(spark, data_dir, d, d)
+
+
+def dimension_report_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = open_tables(spark, data_dir).feed
+    return _dimension_report(spark, data_dir, first_event_day(feed), last_event_day(feed))
 
 
 def conform_feed_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,6 +416,22 @@ def audience_churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.audience_churn(t.feed, t.messages, "week")
 
 
+def audience_churn_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return audience.audience_churn(t.feed, t.messages, "month")
+
+
+def trailing_active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = open_tables(spark, data_dir).feed
+    return standing.trailing_active_users(standing.update_active_days(spark, feed, f"{store_root(spark, data_dir)}/active_days"))
+
+
+def service_overlap_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    sketches = standing.update_user_sketches(spark, t.feed, t.messages, f"{store_root(spark, data_dir)}/user_sketches")
+    return standing.overlap_ranges(sketches)
+
+
 def audience_composition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
     return audience.audience_composition(t.feed, t.messages, "week")
@@ -388,6 +447,10 @@ def missing_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.missing_users(feed, worst_day(feed))
 
 
+def outage_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outages.outage_segments(open_tables(spark, data_dir).feed)
+
+
 # ---------------------------------------------------------------- experiments
 
 
@@ -510,6 +573,16 @@ def experiment_table_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.two_tests(_users(spark, data_dir), "ctr")
 
 
+def experiment_polarization_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return exposure.experiment_polarization(t.feed, t.experiments)
+
+
+def experiment_post_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return exposure.experiment_post_exposure(t.feed, t.experiments)
+
+
 def experiment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_summary(_users(spark, data_dir))
 

@@ -34,9 +34,15 @@ def histogram(
         F.min(value).cast("double").alias("_lo"), F.max(value).cast("double").alias("_hi")
     )
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    idx = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
-        F.least(F.floor((F.col(value) - F.col("_lo")) / width), F.lit(bins - 1))
+    # Division can land a value on an edge in the bin beside it, so the guess is held against the edges themselves.
+    x, guess = F.col(value).cast("double"), F.floor((F.col(value) - F.col("_lo")) / width)
+    idx = (
+        F.when(F.col("_hi") == F.col("_lo"), F.lit(0))
+        .when(F.col("_lo") + (guess + 1) * width <= x, guess + 1)
+        .when(F.col("_lo") + guess * width > x, guess - 1)
+        .otherwise(guess)
     )
+    idx = F.least(idx, F.lit(bins - 1))
     counts = (
         src.join(rng, keys)
         .withColumn("bin", idx.cast("int"))

@@ -9,13 +9,16 @@ bucket, so a rerun never sends one twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import bucket_start, signed_percent
 from pulseboard.operators.detector import SCORE_COLUMNS, last_rows, score_series, with_last_flag, with_previous
 from pulseboard.operators.sizing import broadcast_if_small
 from pulseboard.plans.buckets import all_series, fill_gaps
+from pulseboard.plans.dashboards import stack_dimensions
 from pulseboard.sources.sinks import append_outbox, replace_partitions
 
 SERIES_KEYS = ["service", "metric"]
@@ -98,6 +101,63 @@ def alert_replay(feed: DataFrame, messages: DataFrame, alert_series: DataFrame,
     )
 
 
+DRIVER_DIMENSIONS = ("country", "city", "os", "source", "gender", "age")
+
+
+def _segment_counts(events: DataFrame, service: str, buckets: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """``(service, metric, t15, dimension, dimension_value, n)`` for the given buckets of one service."""
+    if service == "feed":
+        measures = {a + "s": F.count_if(F.col("action") == a) for a in ("view", "like")}
+    else:
+        measures = {"messages_sent": F.count("receiver_id")}
+    wanted = buckets.filter(F.col("service") == service).select("t15")
+    rows = events.withColumn("t15", bucket_start("time")).join(broadcast_if_small(wanted), "t15", "left_semi")
+    # Events shrink to one row per user and profile before each row is laid out by dimension.
+    per_user = rows.groupBy("t15", "user_id", *dims).agg(*[m.alias(name) for name, m in measures.items()])
+    counts = (
+        stack_dimensions(per_user, list(dims), ["t15", "user_id", *measures])
+        .groupBy("t15", "dimension", "dimension_value")
+        .agg(F.count_distinct("user_id").alias("users"), *[F.sum(name).alias(name) for name in measures])
+    )
+    long = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("n")) for m in ("users", *measures)]))
+    return counts.select(F.lit(service).alias("service"), "t15", "dimension", "dimension_value", long.alias("_m")).select(
+        "service", "_m.metric", "t15", "dimension", "dimension_value", "_m.n"
+    )
+
+
+def alert_drivers(feed: DataFrame, messages: DataFrame, dims: Sequence[str] = DRIVER_DIMENSIONS, **kw) -> DataFrame:
+    """What each alert is made of: every dimension value's part of the jump from the bucket before.
+
+    Alerts come from live scoring.  The buckets that alert and the ones before them are found first, from one
+    row per bucket; only their events are then counted by value.  ``rank`` 1 is the value that moved most
+    in the alert's own direction.
+    """
+    before = Window.partitionBy(*SERIES_KEYS).orderBy("t15")
+    scored = with_previous(anomaly_scores(feed, messages, mode="live", **kw), SERIES_KEYS)
+    alerts = (
+        scored.withColumn("before", F.lag("t15").over(before))
+        .filter("is_alert")
+        .select(*SERIES_KEYS, F.col("t15").alias("alert"), "before", (F.col("value") > F.col("previous")).alias("rose"))
+        .checkpoint(eager=True)
+    )
+    both = F.explode(F.array(F.struct(F.col("alert").alias("t15"), F.lit(1).alias("now")), F.struct(F.col("before").alias("t15"), F.lit(0).alias("now"))))
+    sides = alerts.select(*SERIES_KEYS, "alert", "rose", both.alias("_b")).select(*SERIES_KEYS, "alert", "rose", "_b.*")
+    buckets = sides.select("service", "t15").distinct()
+    counts = _segment_counts(feed, "feed", buckets, dims).unionByName(_segment_counts(messages, "messenger", buckets, dims))
+    keys = [*SERIES_KEYS, "alert", "rose", "dimension", "dimension_value"]
+    jumps = (
+        counts.join(broadcast_if_small(sides), [*SERIES_KEYS, "t15"])
+        .groupBy(*keys)
+        .agg(F.sum(F.col("n") * F.col("now")).alias("value"), F.sum(F.col("n") * (1 - F.col("now"))).alias("previous"))
+        .withColumn("change", F.col("value") - F.col("previous"))
+    )
+    order = F.when(F.col("rose"), -F.col("change")).otherwise(F.col("change"))
+    rank = F.dense_rank().over(Window.partitionBy(*SERIES_KEYS, "alert", "dimension").orderBy(order))
+    return jumps.withColumn("rank", rank).select(
+        *SERIES_KEYS, F.col("alert").alias("t15"), "dimension", "dimension_value", "value", "previous", "change", "rank"
+    )
+
+
 def run_alert_job(
     spark: SparkSession,
     feed: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseboard.sources.sinks import replace_partitions
+from pulseboard.sources.sinks import replace_loads
 from pulseboard.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA, RECEIVER_SPELLINGS, conform
 
 
@@ -66,12 +66,16 @@ def split_rows(df: DataFrame, checks: list[tuple[Column, str]]) -> tuple[DataFra
 
 
 def _store(good: DataFrame, bad: DataFrame, clean_path: str | None, quarantine_path: str | None) -> None:
-    arrived = F.to_date("received_at")
+    if not clean_path and not quarantine_path:
+        return
+    good, bad = (rows.withColumn("arrival_date", F.to_date("received_at")) for rows in (good, bad))
+    days = good.select("arrival_date").unionByName(bad.select("arrival_date")).distinct()
+    loaded = [r["arrival_date"] for r in days.collect()]  # one per day
     if clean_path:
-        replace_partitions(good.withColumn("arrival_date", arrived), clean_path, "event_date", "arrival_date")
+        replace_loads(good, clean_path, "event_date", "arrival_date", loaded)
     if quarantine_path:
         # Bad rows may lack a time, so they are grouped by reason instead of event date.
-        replace_partitions(bad.withColumn("arrival_date", arrived), quarantine_path, "reason", "arrival_date")
+        replace_loads(bad, quarantine_path, "reason", "arrival_date", loaded)
 
 
 def conform_feed_actions(

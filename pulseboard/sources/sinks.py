@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +105,22 @@ def replace_days(rows: DataFrame, path: str, day_column: str, first: dt.date, la
             rows.limit(0).drop(day_column).write.mode("overwrite").parquet(folder)
 
 
+def replace_loads(rows: DataFrame, path: str, group: str, load: str, loaded: Sequence) -> None:
+    """Write ``rows``, partitioned by ``group`` and ``load``, in place of all that is stored of the ``loaded`` values.
+
+    Overwriting alone would keep a stored group of a load that has no rows in it any more; those are emptied.
+    """
+    spark = rows.sparkSession
+    stale = []
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path).filter(F.col(load).isin(list(loaded))).select(group, load).distinct()
+        stale = stored.exceptAll(rows.select(group, load).distinct()).collect()  # a few partitions at most
+    replace_partitions(rows.hint("rebalance", group, load), path, group, load)
+    for part in stale:
+        folder = f"{path.rstrip('/')}/{group}={part[group]}/{load}={part[load]}"
+        rows.limit(0).drop(group, load).write.mode("overwrite").parquet(folder)
+
+
 def append_outbox(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
     """Append messages whose key is not yet in the outbox; return what was added.
 
