@@ -1,7 +1,7 @@
 """The operators applied to a folder of tables: one function of (spark, data_dir) each.
 
 ``data_dir`` holds ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings`` (vec_id,
-embedding, label) and ``labels`` (doc_id, toxic) as Parquet.  The operators return texts,
+embedding, label), ``labels`` (doc_id, toxic) and ``pages`` (page_id, url, html) as Parquet.  The operators return texts,
 ids and spans; these queries derive counts and digests from them, which are small enough
 to compare between runs.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.llm.bpe import encode_texts, vocabulary_path
+from pulseboard.llm.centroids import cluster_vectors
 from pulseboard.llm.line_dedup import drop_repeated_lines
 from pulseboard.llm.near_dedup import near_duplicates
 from pulseboard.llm.neighbours import nearest_vectors
@@ -21,6 +22,8 @@ from pulseboard.llm.private_data import KINDS, find_private_data
 from pulseboard.llm.suffix_dedup import drop_repeated_strings
 from pulseboard.llm.toxicity import fit_toxicity, score_toxicity
 from pulseboard.llm.vector_dedup import near_vectors
+from pulseboard.llm.warc import capture_history, write_archives
+from pulseboard.sources.sinks import fresh_work_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -101,3 +104,17 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(
         "doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), sha256(F.col("decoded")).alias("decoded_sha256")
     )
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all embeddings, with a digest of each vector's centroid."""
+    found = cluster_vectors(table(spark, data_dir, "embeddings"))
+    digest = sha256(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as WARC archives and read back: size and digest of each payload, and which page stores it."""
+    path = fresh_work_path(spark, "warc")
+    write_archives(table(spark, data_dir, "pages"), path)
+    return capture_history(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
