@@ -41,6 +41,7 @@ from pulseboard.plans import (
     profiles,
     retention,
     standing,
+    visits,
 )
 from pulseboard.sources import conform
 from pulseboard.sources.sinks import read_outbox, work_path
@@ -286,6 +287,11 @@ def typical_user_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.typical_user_day(t.feed, t.messages)
 
 
+def user_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    return visits.user_visits(t.feed, t.messages)
+
+
 # Filters a dashboard user would pick: both platforms as spelled by the apps,
 # the two main gender codes, weekly grain.
 DASHBOARD_FILTERS = {"oss": ["iOS", "Android"], "genders": [0, 1]}
@@ -583,6 +589,10 @@ def experiment_post_exposure_job(spark: SparkSession, data_dir: str) -> DataFram
     return exposure.experiment_post_exposure(t.feed, t.experiments)
 
 
+def experiment_length_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.experiment_length_plan(open_tables(spark, data_dir).feed)
+
+
 def experiment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_summary(_users(spark, data_dir))
 

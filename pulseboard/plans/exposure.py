@@ -3,11 +3,12 @@
 The tests in :mod:`pulseboard.plans.experiments` say whether mean CTR moved.  A mean can hide that some users gained what
 others lost, and it says nothing about what the feed showed instead.  Both analyses run for all experiments
 in one read of the events; an event counts in every experiment whose dates and groups hold it.
+``experiment_length_plan`` says how long the next experiment has to run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import ratio
@@ -16,6 +17,9 @@ from pulseboard.operators.sizing import broadcast_if_small
 from pulseboard.plans.experiments import CONTROL, MAX_EXPERIMENTS, TREATMENT, experiment_arms
 from pulseboard.sources.tables import on_days
 
+# Quantiles of the normal distribution: 97.5% and 80%.
+NORMAL_975, NORMAL_80 = 1.959964, 0.841621
+
 
 def _in_arms(feed: DataFrame, arms: DataFrame, first: str) -> DataFrame:
     """Feed rows with each arm whose group they have and whose days, ``first`` to ``end_date``, hold them."""
@@ -96,3 +100,40 @@ def experiment_post_exposure(feed: DataFrame, experiments: DataFrame) -> DataFra
         (share[TREATMENT] - share[CONTROL]).alias("share_change"),
         *[ratio(f"likes_{role}", f"views_{role}").alias(f"ctr_{role}") for role in (CONTROL, TREATMENT)],
     )
+
+
+def experiment_length_plan(feed: DataFrame, groups: int = 5) -> DataFrame:
+    """The smallest change in user CTR that an experiment could detect, for every length of trial that ends with the data.
+
+    One row per first day.  Two of ``groups`` equal groups are compared at the two-sided 5% level with 80% power.
+
+    Going back in time, a user's CTR over the rest of the period changes only on days when the user was there.  So
+    each user adds one change per active day to the sums of all users, and the sums of every trial follow from these
+    changes; users are not counted anew for each first day.
+    """
+    daily = feed.groupBy("user_id", F.to_date("time").alias("day")).agg(
+        *[F.count_if(F.col("action") == a).alias(f"{a}s") for a in ("view", "like")]
+    )
+    latest_first = Window.partitionBy("user_id").orderBy(F.col("day").desc())
+    ctr = ratio(F.sum("likes").over(latest_first), F.sum("views").over(latest_first))
+    users = daily.select("user_id", "day", ctr.alias("ctr"))
+    before = F.lag("ctr").over(latest_first)
+    x, y = F.coalesce("ctr", F.lit(0.0)), F.coalesce("before", F.lit(0.0))
+    changes = users.withColumn("before", before).groupBy("day").agg(
+        F.sum(F.when(F.col("ctr").isNotNull() & F.col("before").isNull(), 1).otherwise(0)).alias("n"),
+        F.sum(x - y).alias("x"),
+        F.sum(x * x - y * y).alias("xx"),
+    )
+    # One row per day from here on.
+    rest = Window.orderBy(F.col("day").desc())
+    sums = changes.select("day", F.max("day").over(rest).alias("last"), *[F.sum(c).over(rest).alias(c) for c in ("n", "x", "xx")])
+    mean = ratio("x", "n")
+    variance = F.when(F.col("n") > 1, F.greatest(F.lit(0.0), F.col("xx") - F.col("x") * mean) / (F.col("n") - 1))
+    needed = F.lit(NORMAL_975 + NORMAL_80) * F.sqrt(2.0 * F.col("variance") / (F.col("users") / groups))
+    return sums.select(
+        F.col("day").alias("start_date"),
+        (F.datediff("last", "day") + 1).alias("days"),
+        F.col("n").alias("users"),
+        mean.alias("mean_ctr"),
+        variance.alias("variance"),
+    ).withColumn("detectable_change", needed)

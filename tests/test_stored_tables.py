@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pulseboard import jobs
 from pulseboard.operators.distribution import histogram
-from pulseboard.plans import daily_report, exposure, kpis, outages, profiles, standing
+from pulseboard.plans import daily_report, exposure, kpis, outages, profiles, standing, visits
 from pulseboard.sources.conform import conform_feed_actions
 from pulseboard.sources.merged import read_merged
 from pulseboard.sources.sinks import read_outbox
@@ -157,3 +157,14 @@ def test_value_on_a_bin_edge_belongs_to_the_bin_it_starts(spark):
     values = spark.createDataFrame([("e", 1, x) for x in (0.0, 0.58, 1.0)], "experiment string, exp_group int, v double")
     filled = histogram(values, ["experiment"], "exp_group", "v", 50).filter("users > 0")
     assert sorted(r.bin for r in filled.collect()) == [0, 29, 49]
+
+
+def test_visits_end_after_more_than_half_an_hour(spark):
+    half = dt.timedelta(minutes=30)
+    start = at(0, 1430)  # the first visit crosses midnight
+    moments = [start, start + half, start + 2 * half, start + 3 * half + dt.timedelta(microseconds=1)]
+    events = feed(spark, [{"time": m, "user_id": 1, "post_id": i % 2, "action": [None, "like", "view", "view"][i]} for i, m in enumerate(moments)])
+    sent = messages(spark, [{"time": moments[1], "user_id": 1, "receiver_id": 2}, {"time": at(9), "user_id": 3}])
+    assert sorted(tuple(r) for r in visits.user_visits(events, sent).collect()) == [
+        (1, moments[0], moments[2], 1, 1, 2, 1), (1, moments[3], moments[3], 1, 0, 1, 0), (3, at(9), at(9), 0, 0, 0, 0)
+    ]
