@@ -1,6 +1,6 @@
 """Byte-pair encoding of whole texts, computing shared word prefixes once.
 
-Texts are split at ASCII white space, which no token of a word-end vocabulary crosses.
+Texts are split into words as the vocabulary's pre-tokeniser does; no token crosses a word.
 A task gathers the distinct words of a stretch of text, sorts them and walks them as
 a trie in depth-first order: consecutive words share the path of their common prefix,
 and each node on the path keeps the last token of its prefix's encoding.  That token
@@ -30,12 +30,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-HELD_WORDS = 200_000
-SLICE_BYTES = 1 << 20
+HELD_WORDS = 300_000
+SLICE_CHARS = 1 << 20
 NEVER = 1 << 40
 LONG_WORD = 100
-#: How the vocabulary's pre-tokeniser splits words, for texts below U+0250.
+#: How the vocabulary's pre-tokeniser splits texts, in general and where all letters are ASCII.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+ASCII_PARTS = re.compile(r"[a-z]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^\sa-z0-9]+")
+#: Special tokens, and what normalisation may change beyond case: all but printable characters below U+0250 and white space.
+ODD = re.compile("<\\||[^ -~\t-\r\u00a1-\u00ac\u00ae-\u012f\u0131-\u024f]")
 #: Byte-level vocabularies spell bytes that don't print as characters from U+0100 on.
 PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 SPELLING = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTED)}
@@ -53,8 +56,9 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 class WordEncoder:
     """Token ids of white-space separated words.
 
-    After each ``HELD_WORDS`` new words the table is set aside, and the one set aside before is dropped, so
-    frequent words stay and memory is bounded.
+    ``known`` has the ids of words in lower case; words from odd lines, which the library has spelled out already, are kept
+    as bytes, and special tokens as their ids.  After each ``HELD_WORDS`` new words the table is set
+    aside, and the one set aside before is dropped, so frequent words stay and memory is bounded.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -78,10 +82,9 @@ class WordEncoder:
         self.left_edges: dict[int, list[tuple[int, int]]] = {}
         self.right_edges: dict[int, list[tuple[int, int]]] = {}
         self.fits: dict[int, bool] = {}
-        self.known: dict[bytes, bytes] = {}
-        self.special_parts = {i: pack("<I", i) for i in self.special.values()}
-        self.known_parts: dict[str | int, bytes] = dict(self.special_parts)
-        self.aside: tuple[dict[bytes, bytes], dict[str | int, bytes]] = {}, {}
+        self.special_ids: dict[str | bytes | int, bytes] = {i: pack("<I", i) for i in self.special.values()}
+        self.known = dict(self.special_ids)
+        self.aside: dict[str | bytes | int, bytes] = {}
 
     def _spine(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens along one edge of this token's merge tree, first merged first, each with the rank of its next merge."""
@@ -143,12 +146,12 @@ class WordEncoder:
                 return state
         raise ValueError(f"the vocabulary has no token for the end of {word[:stop]!r}")
 
-    def _encode_parts(self, parts: Iterable[str]) -> None:
-        """Walk the trie of these split words in depth-first order and store their ids."""
-        final, known = self.final, self.known_parts
+    def _encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Walk the trie of these words in depth-first order and return their ids."""
+        final, known = self.final, {}
         path: list[tuple[int, int] | None] = [None]  # a node for each prefix of the current word
         before = ""
-        for word in sorted(parts):
+        for word in sorted(words):
             whole = final.get(word)
             if whole is not None:
                 known[word] = pack("<I", whole)
@@ -169,62 +172,58 @@ class WordEncoder:
                 out.append(token)
             known[word] = pack(f"<{len(out)}I", *out[::-1])
             before = word
-
-    def _split(self, raw: bytes) -> list[str | int]:
-        """The parts of a word that are encoded on their own; special tokens as their ids."""
-        if raw[:-1].isalpha() and raw[-1] in b".,;:!?":
-            return [raw[:-1].lower().decode(), raw[-1:].decode()]
-        text = raw.decode()
-        if text.isprintable() and "<|" not in text and max(text) < "\u0250" and "\u0130" not in text:
-            parts = PARTS.findall(text.lower())
-            return parts if text.isascii() else [p.encode().decode("latin-1").translate(SPELLING) for p in parts]
-        out: list[str | int] = []
-        for part in self.split_special.split(text) if self.split_special else [text]:
-            if part in self.special:
-                out.append(self.special[part])
-            elif part:
-                clean = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
-                out += [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(clean)]
+        return known
+
+    def _split(self, text: str) -> list[str | bytes | int]:
+        """The words of a text."""
+        if ODD.search(text) is None:
+            return (ASCII_PARTS if text.isascii() else PARTS).findall(text.lower())
+        out: list[str | bytes | int] = []
+        for line in text.split("\n"):
+            if ODD.search(line) is None:
+                out += PARTS.findall(line.lower())
+                continue
+            for part in self.split_special.split(line) if self.split_special else [line]:
+                if part in self.special:
+                    out.append(self.special[part])
+                elif part:
+                    clean = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
+                    out += [p.encode() for p, _ in self.library.pre_tokenizer.pre_tokenize_str(clean)]
         return out
 
-    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+    def learn(self, words: set[str | bytes | int]) -> dict[str | bytes | int, bytes]:
         """Encode those of these words that are new; return the table of ids by word, which has them all."""
         if len(self.known) > HELD_WORDS:
-            self.aside = self.known, self.known_parts
-            self.known, self.known_parts = {}, dict(self.special_parts)
+            self.aside, self.known = self.known, dict(self.special_ids)
         words = words.difference(self.known)
-        old_words, old_parts = self.aside
-        again = {w: old_words[w] for w in words if w in old_words}
-        self.known |= again
-        fresh = words.difference(again)
-        plain = {w: w.lower().decode() for w in fresh if w.isalpha()}  # ASCII letters only
-        split = {w: self._split(w) for w in fresh if w not in plain}
-        parts = set(plain.values()).union(*split.values()).difference(self.known_parts)
-        self.known_parts |= {p: old_parts[p] for p in parts if p in old_parts}
-        self._encode_parts(parts.difference(old_parts))
-        ids = self.known_parts.__getitem__
-        self.known.update(zip(plain, map(ids, plain.values())))
-        self.known.update((w, b"".join(map(ids, p))) for w, p in split.items())
+        self.known |= {w: self.aside[w] for w in words if w in self.aside}
+        fresh = {
+            w: w.decode() if isinstance(w, bytes) else w if w.isascii() else w.encode().decode("latin-1").translate(SPELLING)
+            for w in words.difference(self.known)
+        }
+        ids = self._encode_words(set(fresh.values()))
+        self.known.update((w, ids[spelled]) for w, spelled in fresh.items())
         return self.known
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Each text's ids as little-endian 32-bit integers; null texts are empty."""
-        batch: list[list[bytes]] = []
+        batch: list[str] = []
         size = 0
-        for text in texts.cast(pa.binary()).to_pylist():
-            batch.append((text or b"").split())
-            size += len(text or b"")
-            if size > SLICE_BYTES:
+        for text in texts.to_pylist():
+            batch.append(text or "")
+            size += len(batch[-1])
+            if size > SLICE_CHARS:
                 yield from self._encode_batch(batch)
                 batch, size = [], 0
         yield from self._encode_batch(batch)
 
-    def _encode_batch(self, batch: list[list[bytes]]) -> list[bytes]:
+    def _encode_batch(self, batch: list[str]) -> list[bytes]:
         collects = gc.isenabled()
         gc.disable()  # many small lists and no cycles: looking for garbage takes a seventh of the time
         try:
-            ids = self.learn(set().union(*batch)).__getitem__
-            return [b"".join(map(ids, words)) for words in batch]
+            split = [self._split(text) for text in batch]
+            ids = self.learn(set().union(*split)).__getitem__
+            return [b"".join(map(ids, words)) for words in split]
         finally:
             if collects:
                 gc.enable()
