@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pulseboard.llm.components import components
 from pulseboard.llm.storage import stored
 from pulseboard.llm.words import U64, lower_ascii, mix, run_hashes, split_words, text_slices
+from pulseboard.operators.sizing import broadcast_if_small
 
 SHINGLE = 5
 PERCENT = 80
@@ -100,63 +101,102 @@ def _sets(documents: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
             sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), shingle)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    rows = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = documents.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi")
     return rows.mapInArrow(build, "doc_id long, shingles array<long>")
 
 
-def _link_groups(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) from each document to the smallest one that its group joins it with.
+class Joined:
+    """Documents of a group and which of them links have joined."""
 
-    ``members`` has (hub, doc_id, bands, shingles).  A large group is cut into blocks of ``BLOCK`` documents
-    and every two blocks meet in a task of their own, with the hub; small groups share tasks.
+    def __init__(self, group: pd.DataFrame) -> None:
+        self.ids, self.keys = group["doc_id"].tolist(), np.stack(group["bands"].to_list())
+        self.sets = [frozenset(s.tolist()) for s in group["shingles"]]
+        self.parent = list(range(len(self.ids)))
+
+    def root(self, i: int) -> int:
+        parent = self.parent
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    def link(self, i: int, others: range, percent: int) -> None:
+        """Hold document i against those of ``others`` that share a band with it and are not joined with it yet."""
+        for j in (np.flatnonzero((self.keys[others.start : others.stop] == self.keys[i]).any(axis=1)) + others.start).tolist():
+            a, b = self.root(i), self.root(j)
+            if a != b:
+                shared = len(self.sets[i] & self.sets[j])
+                if 100 * shared >= percent * (len(self.sets[i]) + len(self.sets[j]) - shared):
+                    self.parent[max(a, b)] = min(a, b)
+
+    def links(self) -> list[tuple[int, int]]:
+        """Each joined document with the smallest one that it is joined with."""
+        smallest: dict[int, int] = {}
+        for i, doc_id in enumerate(self.ids):
+            smallest[self.root(i)] = min(doc_id, smallest.get(self.root(i), doc_id))
+        return [(smallest[self.root(i)], doc_id) for i, doc_id in enumerate(self.ids) if smallest[self.root(i)] != doc_id]
+
+
+def _link_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the same documents as all links between members of a group that share a band.
+
+    ``groups`` has (hub, doc_id), ``sets`` (doc_id, bands, shingles).  A large group is cut into blocks of about ``BLOCK``
+    documents, and the hub belongs to every block, so that one pass joins nearly all copies.  Only documents that this leaves
+    apart from the hub are then held against the other blocks.  Small groups share tasks.
     """
-    sizes = members.groupBy("hub").agg(F.count("*").alias("size"))
-    sizes = stored(sizes, "near_groups")
+    sizes = stored(groups.groupBy("hub").agg(F.count("*").alias("size")), "near_groups")
     tasks = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // SMALL_GROUPS
-    dealt = members.join(sizes, "hub").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    # The hub belongs to all blocks: most documents link with it, and what is joined is not compared again.
-    dealt = dealt.withColumn("block", F.explode(F.when(F.col("doc_id") == F.col("hub"), every).otherwise(F.array(own))))
-    dealt = dealt.withColumn("other", F.explode(every))
+    dealt = groups.join(sizes, "hub").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")).drop("size")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    members = dealt.filter("doc_id <> hub").withColumn("block", own).unionByName(dealt.filter("doc_id = hub").withColumn("block", every))
     task = F.when(F.col("blocks") > 1, F.col("hub")).otherwise(-1 - F.pmod(F.xxhash64("hub"), F.lit(tasks)))
 
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
+    def join_block(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for hub, group in rows.groupby("hub"):
             group = group.drop_duplicates("doc_id")
             group = group.iloc[np.argsort(group["doc_id"].to_numpy() != hub, kind="stable")]
-            ids, keys = group["doc_id"].tolist(), np.stack(group["bands"].to_list())
-            sets = [frozenset(s.tolist()) for s in group["shingles"]]
-            parent = list(range(len(ids)))
-
-            def root(i: int) -> int:
-                while parent[i] != i:
-                    parent[i] = i = parent[parent[i]]
-                return i
-
-            for i in range(len(ids)):
-                for j in (np.flatnonzero((keys[i + 1 :] == keys[i]).any(axis=1)) + i + 1).tolist():
-                    a, b = root(i), root(j)
-                    if a != b:
-                        shared = len(sets[i] & sets[j])
-                        if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
-                            parent[max(a, b)] = min(a, b)
-            smallest: dict[int, int] = {}
-            for i, doc_id in enumerate(ids):
-                smallest[root(i)] = min(doc_id, smallest.get(root(i), doc_id))
-            found += [(smallest[root(i)], doc_id) for i, doc_id in enumerate(ids) if smallest[root(i)] != doc_id]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    keys = [task.alias("task"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    return dealt.groupBy(*keys).applyInPandas(link, "a long, b long")
+            joined = Joined(group)
+            for i in range(len(group)):
+                joined.link(i, range(i + 1, len(group)), percent)
+            found += [(a, b, None) for a, b in joined.links()]
+            if group["blocks"].iloc[0] > 1:
+                found += [(doc_id, doc_id, hub) for i, doc_id in enumerate(joined.ids) if joined.root(i) != joined.root(0)]
+        return pd.DataFrame(found, columns=["a", "b", "apart_from"]).astype({"a": "int64", "b": "int64", "apart_from": "Int64"})
+
+    schema = "a long, b long, apart_from long"
+    found = stored(members.join(sets, "doc_id").groupBy(task.alias("task"), "block").applyInPandas(join_block, schema), "near_links")
+    links = found.filter("apart_from is null").select("a", "b")
+    apart = found.filter("apart_from is not null").select(F.col("apart_from").alias("hub"), F.col("a").alias("doc_id"))
+    if apart.isEmpty():
+        return links
+
+    guests = apart.join(sizes, "hub").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")).drop("size")
+    guests = guests.withColumn("block", every).filter(F.col("block") != own).withColumn("guest", F.lit(True))
+    hosts = members.join(apart.select("hub").distinct(), "hub", "left_semi").withColumn("guest", F.lit(False))
+    left = apart.withColumn("apart", F.lit(True))
+    both = hosts.unionByName(guests).join(left, ["hub", "doc_id"], "left").join(sets, "doc_id")
+
+    def join_guests(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("doc_id")
+        hub = rows["doc_id"].to_numpy() == rows["hub"].iloc[0]
+        rows = rows.iloc[np.lexsort((~hub, rows["guest"]))]  # the hub, the block's own documents, guests
+        joined, n_hosts = Joined(rows), int((~rows["guest"]).sum())
+        for i in np.flatnonzero(rows["apart"].isna()).tolist():
+            joined.parent[i] = 0  # joined with the hub before
+        for i in range(n_hosts, len(rows)):
+            joined.link(i, range(n_hosts), percent)
+        return pd.DataFrame(joined.links(), columns=["a", "b"], dtype="int64")
+
+    return links.unionByName(both.groupBy("hub", "block").applyInPandas(join_guests, "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
 
     ``component_id`` is the smallest doc_id reachable over links; documents without words, and
-    rows without an id, are linked with nothing.
+    rows without an id, are linked with nothing.  Repeated rows get equal results; rows that repeat an id with another
+    text are linked by any of their texts.  Other columns are ignored.
     """
     signed = stored(signatures(documents, shingle), "near_signatures")
     filled = signed.filter(F.col("content").isNotNull() & F.col("doc_id").isNotNull())
@@ -172,8 +212,10 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     hubs = met.join(central, "doc_id").groupBy("band").agg(F.max(F.struct("central", (-F.col("doc_id")).alias("id"))).alias("top"))
     groups = met.join(hubs.select("band", (-F.col("top.id")).alias("hub")), "band").select("hub", "doc_id").distinct()
     groups = stored(groups, "near_members")
-    sets = _sets(documents, groups.select("doc_id").distinct(), shingle).join(distinct.select("doc_id", "bands"), "doc_id")
-    joined = components(stored(_link_groups(groups.join(sets, "doc_id"), percent), "near_links"))
+    met_ids = groups.select("doc_id").distinct()
+    bands = distinct.select("doc_id", "bands").join(broadcast_if_small(met_ids), "doc_id", "left_semi")
+    sets = stored(_sets(documents, met_ids, shingle).join(bands, "doc_id"), "near_sets")
+    joined = components(stored(_link_groups(groups, sets, percent), "near_joins"))
 
     copies = distinct.select("content", F.col("doc_id").alias("node")).join(joined, "node", "left")
     copies = copies.select("content", F.coalesce("component_id", "node").alias("component"))
