@@ -4,7 +4,7 @@ A run counts from three lines or ``MIN_WORDS`` words on, so one long line is a r
 short common lines stay.  It is covered by windows: single lines and pairs with enough words, and
 else three lines.
 
-Windows are grouped by the hash of their lines.  One that starts earlier elsewhere, by (doc_id, line),
+Windows are grouped by two 64-bit hashes of their lines, so that chance matches don't occur at any size.  One that starts earlier elsewhere, by (doc_id, line),
 is deleted; overlapping windows make up the whole run.
 
 Blank lines belong to the run around them and are not compared.  White space around a line
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_WORDS = 50
+SPACES = " \t\r\f\v"
 
 
 def _lines(text: Column) -> Column:
@@ -25,15 +26,20 @@ def _lines(text: Column) -> Column:
 
 
 def line_windows(documents: DataFrame) -> DataFrame:
-    """(doc_id, at, size, first, last, content) for each window of filled lines that makes a run.
+    """(doc_id, at, size, first, last, content, content_check) for each window of filled lines that makes a run.
 
     ``at`` and ``size`` count filled lines; ``first`` and ``last`` are line numbers in the text.
     Windows whose lines all lie in shorter ones are left out, as those have the same copies and more.
     """
-    lines = F.transform(_lines(F.col("text")), lambda x, i: F.struct(i.alias("line"), F.trim(x).alias("text")))
+    lines = F.transform(_lines(F.col("text")), lambda x, i: F.struct(i.alias("line"), F.btrim(x, F.lit(SPACES)).alias("text")))
     filled = F.transform(
         F.filter(lines, lambda x: x["text"] != ""),
-        lambda x: F.struct(x["line"].alias("line"), F.xxhash64(x["text"]).alias("hash"), F.size(F.split(x["text"], r"\s+")).alias("words")),
+        lambda x: F.struct(
+            x["line"].alias("line"),
+            F.xxhash64(x["text"]).alias("hash"),
+            F.xxhash64(F.lit(1), x["text"]).alias("check"),
+            F.size(F.split(x["text"], r"\s+")).alias("words"),
+        ),
     )
     rows = documents.select("doc_id", filled.alias("lines"))
     following = F.arrays_zip("lines", F.slice("lines", 2, F.size("lines")), F.slice("lines", 3, F.size("lines")))
@@ -41,8 +47,8 @@ def line_windows(documents: DataFrame) -> DataFrame:
     a, b, c = F.col("a"), F.col("b"), F.col("c")
 
     def window(*of: Column) -> Column:
-        content = F.xxhash64(*(x["hash"] for x in of)).alias("content")
-        return F.struct(F.lit(len(of)).alias("size"), a["line"].alias("first"), of[-1]["line"].alias("last"), content)
+        content = [F.xxhash64(*(x[h] for x in of)).alias(name) for h, name in (("hash", "content"), ("check", "content_check"))]
+        return F.struct(F.lit(len(of)).alias("size"), a["line"].alias("first"), of[-1]["line"].alias("last"), *content)
 
     def enough(*of: Column) -> Column:
         return sum((x["words"] for x in of[1:]), of[0]["words"]) >= MIN_WORDS
@@ -59,8 +65,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, lines): numbers of the lines in later copies of a run."""
     windows = line_windows(documents.filter(F.col("doc_id").isNotNull()))
     place = F.struct("doc_id", "at")
-    earliest = windows.groupBy("content").agg(F.min(place).alias("source"), F.max(place).alias("final")).filter("source < final")
-    later = windows.join(earliest, "content").filter(
+    earliest = windows.groupBy("content", "content_check").agg(F.min(place).alias("source"), F.max(place).alias("final")).filter("source < final")
+    later = windows.join(earliest, ["content", "content_check"]).filter(
         (F.col("doc_id") > F.col("source.doc_id")) | (F.col("at") >= F.col("source.at") + F.col("size"))
     )
     lines = later.select("doc_id", F.explode(F.sequence("first", "last")).alias("line"))

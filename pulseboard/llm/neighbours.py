@@ -65,11 +65,13 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = NEAREST) -
     """(query_id, rank, vec_id, score): the ``k`` nearest other rows of every row with ``is_query``.
 
     Only vectors of equal length are compared.  Vectors that are null, zero or have missing or
-    non-finite parts take no part, as query or candidate, nor do rows without an id.
+    non-finite parts take no part, as query or candidate, nor do rows without an id.  Rows that repeat an id are
+    one vector, the smallest of theirs; other columns are ignored.
     """
     rows = embeddings.filter(F.col("vec_id").isNotNull() & comparable(F.col("embedding"))).select(
-        "vec_id", "embedding", F.size("embedding").alias("size"), F.coalesce(is_query, F.lit(False)).alias("asks")
+        "vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("asks")
     )
+    rows = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max("asks").alias("asks")).withColumn("size", F.size("embedding"))
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     q_blocks, c_blocks = 1 + asking // QUERY_BLOCK, 1 + total // CANDIDATE_BLOCK
 

@@ -128,17 +128,19 @@ def covered(runs: np.ndarray, window: int, n: int) -> np.ndarray:
     """Which of ``n`` items the windows of these runs of starts cover."""
     step = np.zeros(n + 1, dtype=np.int32)
     at, count = runs >> 31, runs & ((1 << 31) - 1)
-    np.add.at(step, at, 1)
-    np.add.at(step, at + count + window - 1, -1)
+    np.add.at(step, np.minimum(at, n), 1)
+    np.add.at(step, np.minimum(at + count + window - 1, n), -1)
     return np.cumsum(step[:-1]) > 0
 
 
 def drop_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every document's words without those that a repeated window covers.
 
-    Returns doc_id, n_words, n_removed and kept_text (the words left, joined by one space).
+    Returns doc_id, n_words, n_removed and kept_text (the words left, joined by one space).  Rows without an id are
+    neither changed nor compared.  Repeated rows count as one document; where rows repeat an id with another text, each loses the
+    words at the places found for any of them.
     """
-    runs = repeated_windows(documents, window).withColumnRenamed("doc_id", "_id")
+    runs = repeated_windows(documents.filter(F.col("doc_id").isNotNull()), window).withColumnRenamed("doc_id", "_id")
     texts = documents.select("doc_id", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,5 +158,5 @@ def drop_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFr
             columns = [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    joined = texts.join(runs, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select("doc_id", "text", "runs")
+    joined = texts.join(runs, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "runs")
     return joined.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string")

@@ -86,7 +86,7 @@ def plain_spans(text: str) -> list[Span]:
                 found.append(Span(start, host.end(), 0))
                 free = host.end()
     for match in FOUR_PARTS.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part.lstrip("0")) < 4 and int(part.lstrip("0") or 0) <= 255 for part in match[0].split(".")):
             found.append(Span(match.start(), match.end(), 1))
     for match in DIGIT_GROUPS.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")

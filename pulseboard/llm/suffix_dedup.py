@@ -303,9 +303,10 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH, crowd: int = CR
 def drop_repeated_strings(documents: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """Every document's bytes without those that a repeated string covers.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (stretches removed) and kept (the bytes left, joined).
+    Returns doc_id, n_bytes, n_removed, n_spans (stretches removed) and kept (the bytes left, joined).  Rows without an
+    id are neither changed nor compared.  Where rows repeat an id, each loses the bytes at the places found for any of them.
     """
-    runs = repeated_strings(documents, length, crowd).withColumnRenamed("doc_id", "_id")
+    runs = repeated_strings(documents.filter(F.col("doc_id").isNotNull()), length, crowd).withColumnRenamed("doc_id", "_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -322,5 +323,5 @@ def drop_repeated_strings(documents: DataFrame, length: int = LENGTH, crowd: int
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = documents.select("doc_id", "text").join(runs, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select("doc_id", "text", "runs")
+    joined = documents.select("doc_id", "text").join(runs, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "runs")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

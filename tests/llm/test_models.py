@@ -100,3 +100,9 @@ def test_toxicity_on_held_out_texts(spark):
     odd = score_texts(pa.array([None, "", "a", "zzyx " * 5000]), model)
     assert ((odd >= 0) & (odd <= 1)).all() and odd[3] > 0.5 > odd[0]
     assert fit_toxicity(df.select("doc_id", "text"), df.select("doc_id", "toxic").limit(0)) is None
+
+
+def test_repeated_queries_keep_different_neighbours(spark):
+    rows = [(0, [1.0, 0.0], 0)] * 3 + [(i, [1.0, i / 10], 0) for i in range(1, 8)] + [(2, [1.0, 0.2], 0)]
+    got = nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0, k=5).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [(0, i) for i in range(1, 6)]

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from pulseboard.llm import near_dedup
 from pulseboard.llm.bpe import WordEncoder, encode_texts, vocabulary_path
 from pulseboard.llm.line_dedup import drop_repeated_lines
 from pulseboard.llm.near_dedup import near_duplicates
@@ -111,6 +113,27 @@ def test_near_duplicates_match_all_pairs(documents, rows, size):
     }
 
 
+def test_near_duplicates_beyond_one_block(spark, monkeypatch):
+    """Chains of changes: most members of a group are like each other in steps, but not like the hub."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    rng = random.Random(9)
+    texts = []
+    for chain in range(3):
+        words = [f"c{chain}w{i}" for i in range(60)]
+        for step in range(40):
+            texts.append(" ".join(words))
+            words[rng.randrange(60)] = f"new{chain}x{step}"
+    sets = [{tuple(t.split()[k : k + 2]) for k in range(59)} for t in texts]
+    component = list(range(len(texts)))
+    for _ in texts:
+        for a in range(len(texts)):
+            for b in range(a):
+                if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    component[a] = component[b] = min(component[a], component[b])
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == component
+
+
 def test_later_runs_of_lines_go_and_the_first_stays(spark):
     texts = [
         (1, "a\nb\n\nc\nd", ""),
@@ -198,6 +221,12 @@ def test_every_length_is_packed_once():
 
 def test_packed_pieces_tile_documents_and_sequences(spark, rows):
     got = pack_documents(spark.createDataFrame(rows, SCHEMA), vocabulary_path(), window=64, group=20).toPandas()
+    library = Tokenizer.from_file(vocabulary_path())
+    tokens = {i: [*library.encode(t or "", add_special_tokens=False).ids, 1] for i, t, _ in rows}
+    for piece in got.itertuples():
+        ids = tokens[piece.doc_id]
+        part = np.array(ids[piece.start : piece.start + piece.length], dtype="<u4").tobytes()
+        assert (piece.doc_tokens, piece.ids_crc32) == (len(ids), zlib.crc32(part))
     for _, pieces in got.sort_values("start").groupby("doc_id"):
         assert (pieces["start"] == pieces["length"].cumsum() - pieces["length"]).all()
         assert pieces["length"].sum() == pieces["doc_tokens"].iloc[0]
@@ -254,3 +283,28 @@ def test_empty_tables_give_no_rows(spark):
         find_private_data(empty), pack_documents(empty, vocabulary_path()), encode_texts(empty, vocabulary_path()),
     ):
         assert result.count() == 0
+
+
+# ---------------------------------------------------------------- rows that break the usual promises
+
+
+def test_passages_and_strings_of_rows_without_or_with_repeated_ids(spark):
+    long, short = " ".join(f"w{i}" for i in range(200)), " ".join(f"w{i}" for i in range(50))
+    rows = [(1, long), (None, long), (None, short), (2, short), (2, long), (3, "w1 w2")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    words = drop_repeated_passages(frame).collect()
+    assert sorted(str((r.doc_id, r.n_removed)) for r in words) == sorted(map(str, [(1, 0), (None, 0), (None, 0), (2, 50), (2, 200), (3, 0)]))
+    strings = drop_repeated_strings(frame, 50).collect()
+    assert [r.n_removed for r in strings if r.doc_id is None] == [0, 0] and len(strings) == 6
+
+
+def test_address_with_thousands_of_zeros():
+    text = "at " + "0" * 5000 + "1.2.3.4 and 5000" + "9" * 5000 + ".2.3.4"
+    assert [text[s.start : s.end] for s, _ in private_spans(text) if KINDS[s.kind] == "ip"] == ["0" * 5000 + "1.2.3.4"]
+
+
+def test_lines_with_carriage_returns(spark):
+    run = ["First line", "second line", "third line"]
+    rows = [(1, "\r\n".join(run)), (2, "\n".join(["own", *run])), (3, "a\r\n\r\n\r\n\r\nb"), (4, "c\r\n\r\n\r\n\r\nd")]
+    got = {r.row.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "own", 3: rows[2][1], 4: rows[3][1]}
