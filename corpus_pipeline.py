@@ -32,7 +32,8 @@ def _with_text(documents: DataFrame, columns: list[str]) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that score as toxic."""
     model = fit_toxicity(docs, table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model).filter(F.col("toxicity") < MAX_TOXICITY).select(*docs.columns)
+    scored = score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model)
+    return scored.filter(F.col("toxicity") < MAX_TOXICITY).select("row.*")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ def user_visits(feed: DataFrame, messages: DataFrame, minutes: int = 30) -> Data
     events = feed.select("user_id", "time", "action", "post_id", nothing.cast("long").alias("receiver_id")).unionByName(
         messages.select("user_id", "time", nothing.cast("string").alias("action"), nothing.cast("long").alias("post_id"), "receiver_id")
     )
-    # A session window ends before its gap is over; one microsecond more keeps a gap of exactly ``minutes`` within.
-    window = F.session_window("time", f"{minutes} minutes 1 microsecond")
+    # Session windows that only touch are merged, so a gap of exactly ``minutes`` stays within a visit.
+    window = F.session_window("time", f"{minutes} minutes")
     return (
         events.groupBy("user_id", window)
         .agg(
