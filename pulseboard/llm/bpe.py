@@ -15,13 +15,16 @@ splitting odd words is left to that library; the merges are applied here.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from struct import pack
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 HELD_WORDS = 300_000
+IDLE_SECONDS = 3
 SLICE_CHARS = 1 << 20
 NEVER = 1 << 40
 LONG_WORD = 100
@@ -234,16 +238,39 @@ class WordEncoder:
 
 
 _encoders: dict[int, WordEncoder] = {}
+_idle: list[Timer] = []
 
 
-def encoder(vocabulary: Broadcast) -> WordEncoder:
-    """This Python worker's encoder for a broadcast vocabulary; later tasks use its words again."""
+def _release() -> None:
+    _encoders.clear()
+    gc.collect()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory unless told otherwise
+    if trim:
+        trim(0)
+
+
+@contextmanager
+def encoder(vocabulary: Broadcast) -> Iterator[WordEncoder]:
+    """This Python worker's encoder for a broadcast vocabulary.
+
+    Tasks that follow each other use its words again.  Spark keeps workers for other jobs, so one that has not encoded
+    anything for ``IDLE_SECONDS`` gives the memory back.
+    """
+    while _idle:
+        _idle.pop().cancel()
     text = vocabulary.value
     key = hash(text)
-    if key not in _encoders:
+    words = _encoders.get(key)
+    if words is None:
         _encoders.clear()
-        _encoders[key] = WordEncoder(text)
-    return _encoders[key]
+        words = _encoders[key] = WordEncoder(text)
+    try:
+        yield words
+    finally:
+        timer = Timer(IDLE_SECONDS, _release)
+        timer.daemon = True
+        _idle.append(timer)
+        timer.start()
 
 
 def encode_texts(documents: DataFrame, path: str) -> DataFrame:
@@ -251,12 +278,12 @@ def encode_texts(documents: DataFrame, path: str) -> DataFrame:
     vocabulary = share_vocabulary(documents.sparkSession, path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(vocabulary)
-        for batch in batches:
-            for first in range(0, len(batch), 500):
-                rows = batch.slice(first, 500)
-                ids = list(words.encode(rows.column("text")))
-                decoded = pa.array(map(words.decode, ids), pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ids, pa.binary()), decoded], ["doc_id", "ids", "decoded"])
+        with encoder(vocabulary) as words:
+            for batch in batches:
+                for first in range(0, len(batch), 500):
+                    rows = batch.slice(first, 500)
+                    ids = list(words.encode(rows.column("text")))
+                    decoded = pa.array(map(words.decode, ids), pa.binary()).cast(pa.string())
+                    yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ids, pa.binary()), decoded], ["doc_id", "ids", "decoded"])
 
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary, decoded string")

@@ -84,17 +84,17 @@ def token_pieces(documents: DataFrame, vocabulary_path: str, window: int = WINDO
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(vocabulary)
-        for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text"))):
-                ids += end
-                for at in range(0, len(ids), 4 * window):
-                    piece = ids[at : at + 4 * window]
-                    rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-            if rows:
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        with encoder(vocabulary) as words:
+            for batch in batches:
+                rows = []
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text"))):
+                    ids += end
+                    for at in range(0, len(ids), 4 * window):
+                        piece = ids[at : at + 4 * window]
+                        rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
+                columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     return documents.select("doc_id", "text").mapInArrow(cut, PIECES)
 
@@ -106,7 +106,8 @@ def pack_documents(
 
     Returns one row per piece of a document: where it starts in the document, its length, the
     CRC-32 of its ids, the document's token count, and the sequence and offset where it
-    lies.  Null and empty texts are just an end token; an empty table gives no rows.
+    lies.  Null and empty texts are just an end token; an empty table gives no rows.  Repeated rows are packed as often
+    as they occur, and other columns are ignored.
     """
     groups = max(1, -(-documents.count() // group))
     pieces = token_pieces(documents, vocabulary_path, window, end_id)

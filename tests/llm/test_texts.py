@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pulseboard.llm import near_dedup
+from pulseboard.llm import bpe, near_dedup
 from pulseboard.llm.bpe import WordEncoder, encode_texts, vocabulary_path
 from pulseboard.llm.line_dedup import drop_repeated_lines
 from pulseboard.llm.near_dedup import near_duplicates
@@ -308,3 +309,16 @@ def test_lines_with_carriage_returns(spark):
     rows = [(1, "\r\n".join(run)), (2, "\n".join(["own", *run])), (3, "a\r\n\r\n\r\n\r\nb"), (4, "c\r\n\r\n\r\n\r\nd")]
     got = {r.row.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: rows[0][1], 2: "own", 3: rows[2][1], 4: rows[3][1]}
+
+
+def test_idle_encoder_is_released(monkeypatch):
+    class Shared:
+        value = Path(vocabulary_path()).read_text(encoding="utf-8")
+
+    monkeypatch.setattr(bpe, "IDLE_SECONDS", 0.2)
+    for _ in range(2):
+        with bpe.encoder(Shared) as words:
+            time.sleep(0.4)
+            assert bpe._encoders and list(words.encode(pa.array(["the"]))) != [b""]
+    time.sleep(1)
+    assert not bpe._encoders
