@@ -51,14 +51,17 @@ def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple:
     return words, entries, (mix(grams) >> U64(64 - TABLE_BITS)).astype(np.int64), counts
 
 
-def _weights(entries: np.ndarray, docs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _texts_with(entries: np.ndarray, text: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """How many texts of each group have each table entry."""
+    pairs = np.unique(text.astype(np.int64) << TABLE_BITS | entries)
+    of = group[pairs >> TABLE_BITS] << TABLE_BITS | pairs & ((1 << TABLE_BITS) - 1)
+    return np.bincount(of, minlength=4 << TABLE_BITS).astype(np.int32).reshape(4, -1)
+
+
+def _weights(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     """Log odds of each table entry for toxic texts, by the number of texts that have it."""
-    pairs = np.unique(docs.astype(np.int64) << TABLE_BITS | entries)
-    toxic = labels[pairs >> TABLE_BITS] == 1
-    entry = pairs & ((1 << TABLE_BITS) - 1)
-    share = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
-    bad, good = (np.bincount(entry[s], minlength=1 << TABLE_BITS) for s in (toxic, ~toxic))
-    odds = np.log((bad + DOUBT * share) / (good + DOUBT * (1 - share))) - np.log(share / (1 - share))
+    share = np.clip(share, 1e-3, 1 - 1e-3)
+    odds = np.log((toxic + DOUBT * share) / (clean + DOUBT * (1 - share))) - np.log(share / (1 - share))
     return odds.astype(np.float32)
 
 
@@ -94,25 +97,32 @@ def _stack(inputs: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.
 
 def fit(texts: pa.Array, labels: np.ndarray) -> dict:
     """Word and character tables and the network's weights."""
-    parts = [(p, _buckets(p.data, p.offsets)) for p in text_slices(texts)]
-    docs = [p.first + b[0].text for p, b in parts]
-    gram_docs = [np.repeat(d, b[3]) for d, (_, b) in zip(docs, parts)]
-    doc, gram_doc = np.concatenate(docs), np.concatenate(gram_docs)
-    entries, grams = (np.concatenate([b[i] for _, b in parts]) for i in (1, 2))
-    counts = np.concatenate([b[3] for _, b in parts])
-
-    def tables(pick: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        own = np.where(pick, labels, -1)
-        seen, seen_gram = pick[doc], pick[gram_doc]
-        number = np.cumsum(pick) - 1
-        return _weights(entries[seen], number[doc[seen]], own[pick]), _weights(grams[seen_gram], number[gram_doc[seen_gram]], own[pick])
-
-    half = np.arange(len(labels)) % 2 == 0
-    inputs = np.where(half[doc][:, None], _inputs(entries, grams, counts, tables(~half)), _inputs(entries, grams, counts, tables(half)))
+    # Everything that grows with the characters is worked out slice by slice; only numbers per word are kept.
+    half = np.arange(len(labels)) % 2
+    group = half * 2 + labels
+    seen = np.zeros((2, 4, 1 << TABLE_BITS), dtype=np.int32)
+    for part in text_slices(texts):
+        words, entries, grams, counts = _buckets(part.data, part.offsets)
+        seen[0] += _texts_with(entries, words.text, group[part.first : part.last])
+        seen[1] += _texts_with(grams, np.repeat(words.text, counts), group[part.first : part.last])
+
+    def tables(*halves: int) -> tuple[np.ndarray, np.ndarray]:
+        share = labels[np.isin(half, halves)].mean()
+        clean, toxic = (sum(seen[:, 2 * h + label] for h in halves) for label in (0, 1))
+        return _weights(clean[0], toxic[0], share), _weights(clean[1], toxic[1], share)
+
+    other, docs, inputs = [tables(1), tables(0)], [], []
+    for part in text_slices(texts):
+        words, *rest = _buckets(part.data, part.offsets)
+        docs.append((part.first + words.text).astype(np.int32))
+        inputs.append(np.where(half[docs[-1]][:, None] == 0, _inputs(*rest, other[0]), _inputs(*rest, other[1])))
+    doc, inputs = np.concatenate(docs), np.concatenate(inputs)
     owner, first, size = _windows(doc, len(labels))
     # A toxic text's windows are unlabelled; the one with the most suspicious word stands for it.
-    x, mask = _stack(inputs, first, size)
-    worst = (x[:, :, 0] + x[:, :, 1]).max(axis=0)
+    worst = np.zeros(len(owner), dtype=np.float32)
+    for i in range(0, len(owner), 4096):
+        x, _ = _stack(inputs, first[i : i + 4096], size[i : i + 4096])
+        worst[i : i + 4096] = (x[:, :, 0] + x[:, :, 1]).max(axis=0)
     order = np.lexsort((-worst, owner))
     head = order[np.r_[True, owner[order][1:] != owner[order][:-1]]]
     toxic = head[labels[owner[head]] == 1]
@@ -123,7 +133,8 @@ def fit(texts: pa.Array, labels: np.ndarray) -> dict:
     picked = np.r_[toxic, clean]
     answers = (labels[owner[picked]] == 1).astype(np.float32)
     epochs = -(-TRAINING_STEPS * BATCH // len(picked))
-    return {"tables": tables(np.ones(len(labels), dtype=bool)), "network": train(x[:, picked], mask[:, picked], answers, epochs, BATCH)}
+    x, mask = _stack(inputs, first[picked], size[picked])
+    return {"tables": tables(0, 1), "network": train(x, mask, answers, epochs, BATCH)}
 
 
 def score_texts(texts: pa.Array, model: dict) -> np.ndarray:
@@ -139,17 +150,25 @@ def score_texts(texts: pa.Array, model: dict) -> np.ndarray:
     return scores
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, may_learn: Column | None = None) -> dict:
-    """Fit on a bounded sample of the documents that ``labels`` (doc_id, toxic) marks.
+def fit_toxicity(
+    documents: DataFrame,
+    labels: DataFrame,
+    may_learn: Column | None = None,
+    toxic_rows: int = TOXIC_ROWS,
+    clean_rows: int = CLEAN_ROWS,
+    max_chars: int = MAX_CHARS,
+) -> dict | None:
+    """Fit on at most ``toxic_rows`` and ``clean_rows`` of the documents that ``labels`` (doc_id, toxic) marks.
 
-    ``may_learn`` is a condition on doc_id.  Without usable labels the model is None and all scores are 0.
+    ``may_learn`` is a condition on doc_id.  Documents longer than ``max_chars`` are not learnt from.  Without usable labels the
+    model is None and all scores are 0.  A document marked both ways counts as toxic; of rows that repeat an id, one is used.
     """
     usable = labels.select("doc_id", "toxic").filter(F.col("toxic").isin(0, 1) & (F.lit(True) if may_learn is None else may_learn))
-    sized = documents.select("doc_id", "text").filter(F.length("text").between(1, MAX_CHARS)).dropDuplicates(["doc_id"])
+    sized = documents.select("doc_id", "text").filter(F.length("text").between(1, max_chars)).dropDuplicates(["doc_id"])
     able = sized.select("doc_id").join(usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
     order = F.xxhash64("doc_id")
-    sample = able.filter("toxic = 1").orderBy(order, "doc_id").limit(TOXIC_ROWS).unionByName(
-        able.filter("toxic = 0").orderBy(order, "doc_id").limit(CLEAN_ROWS)
+    sample = able.filter("toxic = 1").orderBy(order, "doc_id").limit(toxic_rows).unionByName(
+        able.filter("toxic = 0").orderBy(order, "doc_id").limit(clean_rows)
     )
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
