@@ -32,6 +32,7 @@ from pulseboard.plans import (
     alerts,
     audience,
     buckets,
+    churn,
     daily_report,
     dashboards,
     experiments,
@@ -39,6 +40,7 @@ from pulseboard.plans import (
     kpis,
     outages,
     profiles,
+    related,
     retention,
     standing,
     visits,
@@ -593,6 +595,16 @@ def experiment_length_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.experiment_length_plan(open_tables(spark, data_dir).feed)
 
 
+def related_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return related.related_posts(open_tables(spark, data_dir).feed)
+
+
+def churn_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = open_tables(spark, data_dir)
+    last = max(last_event_day(t.feed), last_event_day(t.messages))
+    return churn.churn_risk(t.feed, t.messages, last - dt.timedelta(days=churn.WEEK - 1))
+
+
 def experiment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_summary(_users(spark, data_dir))
 
