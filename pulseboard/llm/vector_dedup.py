@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by an exact range join in a metric space.
 
-On unit vectors a cosine threshold is a distance r.  Pivots cut the space into cells: a
-vector lives in the cell of its nearest pivot.  If y lives with pivot q and lies within r of
-x, whose nearest pivot is p, then by the triangle inequality d(x, q) <= d(x, p) + 2r;
-x is also sent to the cells that satisfy this, and every cell joins on its own.
-All neighbours of a vector are then found in its own cell.
+On unit vectors a cosine threshold is a distance r.  Pivots cut the vectors of a label into cells: a
+vector lives in the cell of its nearest pivot.  If x is nearest to p, y to q, and y lies within r of x, then
+x(p - q) = y(p - q) + (x - y)(p - q) <= r |p - q|, as y(p - q) <= 0.  So x is also sent to the cells q that
+satisfy this, and every cell joins on its own.  All neighbours of a vector are then found in its own cell.
+
+The largest labels have pivots of their own, up to a fixed number; any other label is one cell.
 
 Equal vectors are joined into one row with their number first.  Cells with many vectors are
 cut into blocks that meet pairwise.  Tasks return the number of links of each vector
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.llm.components import components
@@ -25,11 +26,12 @@ from pulseboard.llm.storage import stored
 from pulseboard.llm.vectors import comparable, matrix, unit
 
 MIN_COSINE = 0.98
-MAX_PIVOTS = 128
+MAX_PIVOTS = 128  # for one label
+MAX_LABELS = 256  # that have pivots
 VECTORS_PER_PIVOT = 2000
 BLOCK = 8000
 TILE = 1024
-SLACK = 1e-7  # rounding of distances near a boundary
+SLACK = 1e-7  # rounding near a boundary
 
 
 def _forest(n: int, a: np.ndarray, b: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -44,8 +46,20 @@ def _forest(n: int, a: np.ndarray, b: np.ndarray, labels: np.ndarray) -> np.ndar
             return labels
 
 
+def _pivots(vectors: DataFrame, per_pivot: int) -> dict[tuple[int, int], np.ndarray]:
+    """Unit vectors picked by a hash of their ids, for the largest labels; keys are (label, length)."""
+    group = ["label", "size"]
+    sized = vectors.withColumn("size", F.size("embedding"))
+    large = sized.groupBy(*group).agg(F.count("*").alias("vectors")).filter(F.col("vectors") >= per_pivot)
+    large = large.orderBy(F.desc("vectors"), *group).limit(MAX_LABELS)
+    order = Window.partitionBy(*group).orderBy(F.xxhash64("vec_id"), "vec_id")
+    ranked = sized.join(F.broadcast(large), group).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= MAX_PIVOTS)
+    picked = ranked.filter(F.col("rank") <= 1 + F.col("vectors") / per_pivot).select(*group, "embedding").toPandas()
+    return {key: unit(matrix(part["embedding"])) for key, part in picked.groupby(group)}
+
+
 def near_vectors(
-    embeddings: DataFrame, min_cosine: float = MIN_COSINE, max_pivots: int = MAX_PIVOTS, block: int = BLOCK
+    embeddings: DataFrame, min_cosine: float = MIN_COSINE, vectors_per_pivot: int = VECTORS_PER_PIVOT, block: int = BLOCK
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of (vec_id, embedding, label).
 
@@ -57,24 +71,22 @@ def near_vectors(
     distinct = stored(
         rows.filter(able).groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors"
     )
-    count = distinct.count()
-    wanted = min(max_pivots, 1 + count // VECTORS_PER_PIVOT)
-    picked = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).select("embedding").toPandas()["embedding"]
-    pivots = {size: unit(np.stack([p for p in picked if len(p) == size]).astype(np.float64)) for size in {len(p) for p in picked}}
+    pivots = _pivots(distinct, vectors_per_pivot)
     radius = float(np.sqrt(max(0.0, 2 - 2 * min_cosine)))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for size, part in batch.groupby(batch["embedding"].str.len()):
-                points = unit(matrix(part["embedding"]))
-                centres = pivots.get(size, np.eye(1, size))
-                distance = np.sqrt(np.maximum(0, 2 - 2 * points @ centres.T))
-                home = distance.argmin(axis=1)
-                near = distance[np.arange(len(part)), home][:, None]
-                at, cell = np.nonzero(distance <= near + 2 * radius + SLACK)
-                out = part.iloc[at].copy()
-                out["cell"], out["home"], out["size"] = cell, cell == home[at], size
-                yield out
+            batch = batch.assign(cell=0, home=True, size=batch["embedding"].str.len())
+            cut = pd.MultiIndex.from_frame(batch[["label", "size"]]).isin(list(pivots)) if pivots else np.zeros(len(batch), dtype=bool)
+            yield batch[~cut]
+            for key, part in batch[cut].groupby(["label", "size"]):
+                centres = pivots[key]
+                apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+                closeness = unit(matrix(part["embedding"])) @ centres.T
+                home = closeness.argmax(axis=1)
+                lead = closeness[np.arange(len(part)), home][:, None] - closeness
+                at, cell = np.nonzero(lead <= radius * apart[home] + SLACK)
+                yield part.iloc[at].assign(cell=cell, home=cell == home[at])
 
     schema = "label int, embedding array<float>, vec_id long, copies long, cell int, home boolean, size int"
     placed = stored(distinct.select("label", "embedding", "vec_id", "copies").mapInPandas(place, schema), "vector_cells")

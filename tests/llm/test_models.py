@@ -41,7 +41,7 @@ def test_near_vectors_match_all_pairs(spark):
         for a, b in links:
             component[a] = component[b] = min(component[a], component[b])
     df = spark.createDataFrame(rows, SCHEMA)
-    for options in ({}, {"max_pivots": 6, "block": 20}):
+    for options in ({}, {"vectors_per_pivot": 20, "block": 20}, {"vectors_per_pivot": 3}):
         got = {r.vec_id: r for r in near_vectors(df, **options).collect()}
         assert {i: (r.n_links, r.component_id) for i, r in got.items()} == {
             i: (sum(a == i for a, _ in links), c) for i, c in component.items()
