@@ -49,16 +49,17 @@ def greatest_times(batch: DataFrame, root: str, batch_id: int) -> tuple[dt.datet
 def in_time(batch: DataFrame, before: dt.datetime | None, lateness: str, due: Column | None = None) -> DataFrame:
     """Rows whose ``due`` time (their event time) is at most ``lateness`` before the greatest time seen.
 
-    The greatest time so far is found per minute of arrival, then carried over the minutes (one row
-    each, however many events) and followed row by row only within a minute.
+    The greatest time so far is found per moment of arrival, so rows are counted together before they are
+    compared: first within each second, which has at most a million moments, then over the seconds, one row each.
     """
-    arrived = F.coalesce("received_at", "time")
-    rows = batch.filter(F.col("time").isNotNull()).withColumn("_minute", F.date_trunc("minute", arrived))
-    minutes = rows.groupBy("_minute").agg(F.max("time").alias("_top"))
-    past = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = minutes.select("_minute", F.max("_top").over(past).alias("_past"))
-    within = F.max("time").over(Window.partitionBy("_minute").orderBy(arrived))
-    judged = rows.withColumn("_within", within).join(minutes, "_minute")
+    rows = batch.filter(F.col("time").isNotNull()).withColumn("_moment", F.coalesce("received_at", "time"))
+    second = F.date_trunc("second", "_moment").alias("_second")
+    moments = rows.groupBy("_moment").agg(F.max("time").alias("_top")).select("_moment", "_top", second)
+    seconds = moments.groupBy("_second").agg(F.max("_top").alias("_top"))
+    past = Window.orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = seconds.select("_second", F.max("_top").over(past).alias("_past"))
+    within = F.max("_top").over(Window.partitionBy("_second").orderBy("_moment")).alias("_within")
+    judged = rows.join(moments.select("_moment", "_second", within).join(seconds, "_second"), "_moment")
     seen = F.greatest("_within", "_past", F.lit(before).cast("timestamp"))
     kept = judged.filter((F.col("time") if due is None else due) >= seen - F.expr(f"INTERVAL {lateness}"))
     return kept.select(*batch.columns)

@@ -132,6 +132,9 @@ def test_lateness_is_judged_row_by_row(spark):
     for n in range(300):
         arrival = at(0, n // 3) + dt.timedelta(seconds=rng.randrange(60))
         rows.append({"time": arrival - dt.timedelta(minutes=rng.choice([0, 1, 9, 11, 40])), "received_at": arrival, "user_id": n})
+    for n in range(300, 380):  # many in one second, some at the same moment
+        arrival = at(0, 101) + dt.timedelta(milliseconds=100 * rng.randrange(20))
+        rows.append({"time": arrival - dt.timedelta(minutes=rng.choice([0, 2, 10, 12]) - n % 5), "received_at": arrival, "user_id": n})
     before = at(0, 5)
 
     def kept(row):
