@@ -1,7 +1,7 @@
 """Toxicity of whole texts, from a small recurrent network over words and their characters.
 
-Each word enters the network with how much more often it, and the character strings inside it,
-occur in toxic than in clean labelled texts.  The network reads all overlapping windows of a text
+Each word enters the network as learned vectors of the word, its first and its last characters, and with how much
+more often it, and the character strings inside it, occur in toxic than in clean labelled texts.  The network reads all overlapping windows of a text
 in both directions, weighs their words by attention and scores each window; a text scores as its
 worst window, so one insult in a long text counts.
 
@@ -21,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.llm.recurrent import forward, sigmoid, train
+from pulseboard.llm.recurrent import forward, sigmoid, train, with_vectors
 from pulseboard.llm.words import BASE, BYTE_CODES, U64, lower_ascii, mix, powers, split_words, text_slices
 
 TOXIC_ROWS, CLEAN_ROWS, MAX_CHARS = 2000, 5000, 50_000
 STEPS, STRIDE = 64, 48
 GRAM = 5
 TABLE_BITS = 20
+AFFIX = 3  # first and last characters of a word that have a vector
+VECTOR_BITS = 13
 DOUBT = 4.0  # occurrences that a word needs before its weight is believed
 CLEAN_WINDOWS = 12_000
 TRAINING_STEPS = 350
@@ -36,7 +38,7 @@ INPUTS = 3
 
 
 def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple:
-    """Words, their table entries, and the entries of the character strings inside them with their words."""
+    """Words, the vectors that each is made of, their table entries, and those of the character strings inside them with their number."""
     lower = lower_ascii(data)
     letters = (lower >= 97) & (lower <= 122) | (lower >= 128) | (lower >= 48) & (lower <= 57)
     lower = np.where(letters, lower, np.uint8(32))  # punctuation parts words
@@ -47,8 +49,12 @@ def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple:
     counts = np.maximum(words.ends - words.starts - GRAM + 1, 0)
     word = np.repeat(np.arange(len(counts)), counts)
     at = words.starts[word] + np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
-    grams = (sums[at + GRAM] - sums[at]) * powers(pow(BASE, -1, 1 << 64), len(data) + 1)[at]
-    return words, entries, (mix(grams) >> U64(64 - TABLE_BITS)).astype(np.int64), counts
+    shift = powers(pow(BASE, -1, 1 << 64), len(data) + 1)
+    grams = (sums[at + GRAM] - sums[at]) * shift[at]
+    short = np.minimum(words.ends - words.starts, AFFIX)
+    affixes = [mix((sums[i + short] - sums[i]) * shift[i]) for i in (words.starts, words.ends - short)]
+    parts = [(h >> U64(64 - VECTOR_BITS)).astype(np.int32) + (i << VECTOR_BITS) for i, h in enumerate([words.hashes, *affixes])]
+    return words, np.stack(parts, axis=1), entries, (mix(grams) >> U64(64 - TABLE_BITS)).astype(np.int64), counts
 
 
 def _texts_with(entries: np.ndarray, text: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -91,7 +97,7 @@ def _stack(inputs: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.
     step = np.arange(STEPS)[:, None]
     mask = (step < size).astype(np.float32)
     if not len(inputs):
-        return np.zeros((STEPS, len(first), INPUTS), dtype=np.float32), mask
+        return np.zeros((STEPS, len(first), inputs.shape[1]), dtype=np.float32), mask
     return inputs[np.minimum(first + step, len(inputs) - 1)] * mask[:, :, None], mask
 
 
@@ -102,7 +108,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> dict:
     group = half * 2 + labels
     seen = np.zeros((2, 4, 1 << TABLE_BITS), dtype=np.int32)
     for part in text_slices(texts):
-        words, entries, grams, counts = _buckets(part.data, part.offsets)
+        words, _, entries, grams, counts = _buckets(part.data, part.offsets)
         seen[0] += _texts_with(entries, words.text, group[part.first : part.last])
         seen[1] += _texts_with(grams, np.repeat(words.text, counts), group[part.first : part.last])
 
@@ -111,12 +117,13 @@ def fit(texts: pa.Array, labels: np.ndarray) -> dict:
         clean, toxic = (sum(seen[:, 2 * h + label] for h in halves) for label in (0, 1))
         return _weights(clean[0], toxic[0], share), _weights(clean[1], toxic[1], share)
 
-    other, docs, inputs = [tables(1), tables(0)], [], []
+    other, docs, parts, inputs = [tables(1), tables(0)], [], [], []
     for part in text_slices(texts):
-        words, *rest = _buckets(part.data, part.offsets)
+        words, made_of, *rest = _buckets(part.data, part.offsets)
         docs.append((part.first + words.text).astype(np.int32))
+        parts.append(made_of.astype(np.uint16))
         inputs.append(np.where(half[docs[-1]][:, None] == 0, _inputs(*rest, other[0]), _inputs(*rest, other[1])))
-    doc, inputs = np.concatenate(docs), np.concatenate(inputs)
+    doc, parts, inputs = np.concatenate(docs), np.concatenate(parts), np.concatenate(inputs)
     owner, first, size = _windows(doc, len(labels))
     # A toxic text's windows are unlabelled; the one with the most suspicious word stands for it.
     worst = np.zeros(len(owner), dtype=np.float32)
@@ -134,15 +141,16 @@ def fit(texts: pa.Array, labels: np.ndarray) -> dict:
     answers = (labels[owner[picked]] == 1).astype(np.float32)
     epochs = -(-TRAINING_STEPS * BATCH // len(picked))
     x, mask = _stack(inputs, first[picked], size[picked])
-    return {"tables": tables(0, 1), "network": train(x, mask, answers, epochs, BATCH)}
+    made_of, _ = _stack(parts, first[picked], size[picked])
+    return {"tables": tables(0, 1), "network": train(x, made_of.astype(np.int32), 3 << VECTOR_BITS, mask, answers, epochs, BATCH)}
 
 
 def score_texts(texts: pa.Array, model: dict) -> np.ndarray:
     """The highest window score of each text."""
     scores = np.zeros(len(texts))
     for part in text_slices(texts):
-        words, *rest = _buckets(part.data, part.offsets)
-        inputs = _inputs(*rest, model["tables"])
+        words, parts, *rest = _buckets(part.data, part.offsets)
+        inputs = with_vectors(_inputs(*rest, model["tables"]), parts, model["network"])
         owner, first, size = _windows(words.text, part.last - part.first)
         for i in range(0, len(owner), 4096):
             x, mask = _stack(inputs, first[i : i + 4096], size[i : i + 4096])

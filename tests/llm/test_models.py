@@ -72,8 +72,8 @@ def test_gradients_match_differences():
         logits = recurrent.forward(x, mask, w)[0]
         return float(np.mean(np.logaddexp(0, logits) - labels * logits))
 
-    grad = recurrent.gradients(x, mask, labels, w)
-    for name, value in w.items():
+    grad, d_x = recurrent.gradients(x, mask, labels, w)
+    for name, value in {**w, "x": x}.items():
         at = tuple(rng.integers(0, n) for n in value.shape)
         old = value[at]
         value[at] = old + 1e-5
@@ -81,7 +81,7 @@ def test_gradients_match_differences():
         value[at] = old - 1e-5
         low = loss()
         value[at] = old
-        assert abs((high - low) / 2e-5 - grad[name][at]) < 1e-6
+        assert abs((high - low) / 2e-5 - (d_x if name == "x" else grad[name])[at]) < 1e-6
 
 
 def test_toxicity_on_held_out_texts(spark):
