@@ -1,12 +1,13 @@
 """Vector searches against brute force, and the toxicity model on made-up labelled texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from pulseboard.llm import recurrent
+from pulseboard.llm import recurrent, toxicity
 from pulseboard.llm.neighbours import nearest_vectors
 from pulseboard.llm.toxicity import fit_toxicity, score_texts, score_toxicity
 from pulseboard.llm.vector_dedup import near_vectors
@@ -102,6 +103,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert fit_toxicity(df.select("doc_id", "text"), df.select("doc_id", "toxic").limit(0)) is None
 
 
+def test_fitting_keeps_no_numbers_of_every_word(monkeypatch):
+    """Ten times longer texts must not take more memory than their windows; the texts are made up for the test."""
+    monkeypatch.setattr(toxicity, "TRAINING_STEPS", 1)
+    monkeypatch.setattr(toxicity, "CLEAN_WINDOWS", 200)
+    rng, peaks = random.Random(5), []
+    vocabulary = ["".join(rng.choice("abcdefg") for _ in range(4)) for _ in range(500)]
+    for n_words in (5_000, 50_000):
+        texts = pa.array([" ".join(rng.choices(vocabulary, k=n_words)) for _ in range(40)])
+        tracemalloc.start()
+        toxicity.fit(texts, np.arange(40) // 2 % 2)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] - peaks[0] < 10 * 40 * 45_000
+
+
 def test_repeated_queries_keep_different_neighbours(spark):
     rows = [(0, [1.0, 0.0], 0)] * 3 + [(i, [1.0, i / 10], 0) for i in range(1, 8)] + [(2, [1.0, 0.2], 0)]
     got = nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 50 == 0, k=5).orderBy("rank").collect()
