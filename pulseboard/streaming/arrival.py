@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseboard.operators.sizing import broadcast_if_small
+
 SEEN_SCHEMA = T.StructType([T.StructField("greatest", T.TimestampType())])
 
 
@@ -49,17 +51,38 @@ def greatest_times(batch: DataFrame, root: str, batch_id: int) -> tuple[dt.datet
 def in_time(batch: DataFrame, before: dt.datetime | None, lateness: str, due: Column | None = None) -> DataFrame:
     """Rows whose ``due`` time (their event time) is at most ``lateness`` before the greatest time seen.
 
-    The greatest time so far is found per moment of arrival, so rows are counted together before they are
-    compared: first within each second, which has at most a million moments, then over the seconds, one row each.
+    The greatest times before and at the end of a row's minute of arrival settle almost every row, and are few
+    enough to be sent to all tasks, so these rows are not shuffled.  Only rows that are due between
+    the two are held against the moments of arrival, those of their minutes.
+    """
+    moment = F.coalesce("received_at", "time")
+    rows = batch.filter(F.col("time").isNotNull()).withColumns({"_moment": moment, "_minute": F.date_trunc("minute", moment)})
+    past = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.lit(before).cast("timestamp")
+    minutes = rows.groupBy("_minute").agg(F.max("time").alias("_top"))
+    minutes = minutes.withColumn("_low", F.greatest(F.max("_top").over(past), first)).checkpoint()
+    allowance = F.expr(f"INTERVAL {lateness}")
+    dated = rows.withColumn("_due", F.col("time") if due is None else due).join(broadcast_if_small(minutes), "_minute")
+    sure = F.col("_due") >= F.greatest("_low", "_top") - allowance
+    kept = dated.filter(sure).select(*batch.columns)
+    open_rows = dated.filter(~sure & F.coalesce(F.col("_due") >= F.col("_low") - allowance, F.lit(True)))
+    unsettled = open_rows.select("_minute").distinct().checkpoint()
+    if unsettled.isEmpty():
+        return kept
+    return kept.unionByName(_in_time_by_moment(rows.join(unsettled, "_minute", "left_semi"), open_rows, allowance).select(*batch.columns))
+
+
+def _in_time_by_moment(rows: DataFrame, open_rows: DataFrame, allowance: Column) -> DataFrame:
+    """Those of ``open_rows`` that are in time by the greatest time up to their own moment; ``rows`` are all of their minutes.
+
+    Rows are counted together before they are compared: first within each second, which has at most a million
+    moments, then over the seconds of the minute.
     """
-    rows = batch.filter(F.col("time").isNotNull()).withColumn("_moment", F.coalesce("received_at", "time"))
     second = F.date_trunc("second", "_moment").alias("_second")
-    moments = rows.groupBy("_moment").agg(F.max("time").alias("_top")).select("_moment", "_top", second)
-    seconds = moments.groupBy("_second").agg(F.max("_top").alias("_top"))
-    past = Window.orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
-    seconds = seconds.select("_second", F.max("_top").over(past).alias("_past"))
-    within = F.max("_top").over(Window.partitionBy("_second").orderBy("_moment")).alias("_within")
-    judged = rows.join(moments.select("_moment", "_second", within).join(seconds, "_second"), "_moment")
-    seen = F.greatest("_within", "_past", F.lit(before).cast("timestamp"))
-    kept = judged.filter((F.col("time") if due is None else due) >= seen - F.expr(f"INTERVAL {lateness}"))
-    return kept.select(*batch.columns)
+    moments = rows.groupBy("_minute", "_moment").agg(F.max("time").alias("_upto")).select("_minute", "_moment", "_upto", second)
+    seconds = moments.groupBy("_minute", "_second").agg(F.max("_upto").alias("_upto"))
+    earlier = Window.partitionBy("_minute").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = seconds.select("_second", F.max("_upto").over(earlier).alias("_earlier"))
+    within = F.max("_upto").over(Window.partitionBy("_second").orderBy("_moment")).alias("_within")
+    judged = open_rows.join(moments.select("_moment", "_second", within).join(seconds, "_second"), "_moment")
+    return judged.filter(F.col("_due") >= F.greatest("_within", "_earlier", "_low") - allowance)

@@ -29,16 +29,15 @@ BUCKET_MINUTES = 15
 
 
 def user_buckets(events: DataFrame, service: str) -> DataFrame:
-    """Counts per bucket and user."""
-    grouped = events.groupBy(bucket_start("time", BUCKET_MINUTES).alias("t15"), "user_id")
+    """What each event adds to the counts of its bucket and user."""
     if service == "feed":
-        return grouped.agg(
-            F.count_if(F.col("action") == "view").alias("views"),
-            F.count_if(F.col("action") == "like").alias("likes"),
-        )
-    if service == "messenger":
-        return grouped.agg(F.count("receiver_id").alias("messages_sent"))
-    raise ValueError(f"unknown service {service!r}; use 'feed' or 'messenger'")
+        adds = {"views": F.col("action") == "view", "likes": F.col("action") == "like"}
+    elif service == "messenger":
+        adds = {"messages_sent": F.col("receiver_id").isNotNull()}
+    else:
+        raise ValueError(f"unknown service {service!r}; use 'feed' or 'messenger'")
+    counts = [F.when(added, 1).otherwise(0).cast("long").alias(name) for name, added in adds.items()]
+    return events.select(bucket_start("time", BUCKET_MINUTES).alias("t15"), "user_id", *counts)
 
 
 def finish_buckets(user_rows: DataFrame, service: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pulseboard.plans.buckets import all_series
 from pulseboard.streaming import alerts as stream_alerts
 from pulseboard.streaming import buckets as stream_buckets
 from pulseboard.streaming import today as stream_today
+from pulseboard.streaming.arrival import in_time
 from pulseboard.streaming.reader import read_event_stream
 from tests.builders import at, feed, messages
 
@@ -132,3 +133,11 @@ def test_alert_stream_records_live_alerts_once(spark, scratch):
     ]
     outbox = spark.read.parquet(f"{scratch}/alerts/outbox")
     assert outbox.count() == 2
+
+
+def test_rows_clearly_in_time_or_late_are_not_shuffled(spark):
+    before = dt.datetime(2026, 3, 1, 12)
+    rows = [{"time": at(0, i), "user_id": i, "received_at": at(0, i + (60 if i % 9 == 0 else 1))} for i in range(1, 90)]
+    got = in_time(feed(spark, rows), before, "15 minutes")
+    assert "Exchange hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.user_id for r in got.collect()) == [i for i in range(1, 90) if i % 9 or i > 73]
